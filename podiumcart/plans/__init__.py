@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_SQL_PACKAGES = ("podiumcart.plans.games", "podiumcart.plans.commerce")
+_SQL_PACKAGES = ("podiumcart.plans.games", "podiumcart.plans.commerce", "podiumcart.plans", "podiumcart.sources")
 
 
 def reference_sql(name: str) -> str | None:

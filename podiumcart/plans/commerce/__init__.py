@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from podiumcart.functions.expressions import DEFAULT_POINT_RULES, add_years, points_for, whole_units
 from podiumcart.operators.numbering import expand_multiplicity, number_rows
 from podiumcart.operators.ranking import rank_within, rows_at_extreme
+from podiumcart.operators.sketches import approx_distinct_by, heavy_hitters
 from podiumcart.operators.temporal import asof_join, interval_join, range_join
 from podiumcart.sources.tables import Tables
 
@@ -322,3 +323,29 @@ def first_year_points_leader_job(spark: SparkSession, data_dir: str) -> DataFram
 def member_transaction_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return member_transaction_rank(t.purchases, t.gold_members)
+
+
+def customer_visit_days_approx(purchases: DataFrame) -> DataFrame:
+    """Estimated distinct purchase days per customer from mergeable sketches.
+
+    Exact below 16,384 distinct days per customer, which covers any realistic history; a
+    customer with only null dates gets 0.
+    """
+    return approx_distinct_by(purchases, ["userid"], "created_date", "days_visited")
+
+
+def product_popularity_heavy_hitters(purchases: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Products making up at least ``min_share`` of purchases with a known product id.
+
+    A frequent-items sketch proposes candidates in bounded memory; their exact counts are
+    then taken in one broadcast pass, so every reported count is exact.
+    """
+    return heavy_hitters(purchases, "product_id", "est_sale_count", min_share=min_share)
+
+
+def customer_visit_days_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_visit_days_approx(Tables(spark, data_dir).purchases)
+
+
+def product_popularity_heavy_hitters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_popularity_heavy_hitters(Tables(spark, data_dir).purchases)

@@ -19,6 +19,7 @@ from podiumcart.functions.expressions import (
 )
 from podiumcart.operators.aggregates import present_in_all, tally
 from podiumcart.operators.ranking import rows_at_extreme, top_k_with_ties
+from podiumcart.operators.sketches import approx_distinct_by
 from podiumcart.sources.tables import Tables
 
 COLOUR_COLUMNS = {"gold_medals": "gold", "silver_medals": "silver", "bronze_medals": "bronze"}
@@ -397,3 +398,16 @@ def flagship_entry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if result.isEmpty():
         raise RuntimeError(f"medal leaders over {data_dir} produced no rows")
     return result
+
+
+def nations_per_games_approx(ae: DataFrame) -> DataFrame:
+    """Estimated distinct codes per edition from mergeable sketches, by edition.
+
+    Exact while an edition has fewer than 16,384 codes; beyond that the relative error
+    stays well inside 5%. Only one small sketch per edition and task is shuffled.
+    """
+    return approx_distinct_by(ae, ["games"], "noc", "total_nations").orderBy("games")
+
+
+def nations_per_games_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nations_per_games_approx(Tables(spark, data_dir).athlete_events)

@@ -10,14 +10,15 @@ import os
 
 import pytest
 
-from podiumcart.plans import commerce, games, reference_sql, reference_sql_names
+from podiumcart.plans import commerce, games, quality, reference_sql, reference_sql_names
+from podiumcart.sources import ingest
 from tests.compare import assert_same_bag
 
 FOLDERS = ("sf0.001", "odd")
 
 
 def job_of(name: str):
-    for module in (games, commerce):
+    for module in (games, commerce, quality, ingest):
         fn = getattr(module, f"{name}_job", None)
         if fn is not None:
             return fn
