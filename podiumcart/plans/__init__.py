@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-_SQL_PACKAGES = ("podiumcart.plans.games", "podiumcart.plans.commerce", "podiumcart.plans", "podiumcart.sources")
+_SQL_PACKAGES = ("podiumcart.plans.games", "podiumcart.plans.commerce", "podiumcart.plans", "podiumcart.sources",
+                 "podiumcart.streaming")
 
 
 def reference_sql(name: str) -> str | None:

@@ -1,0 +1,81 @@
+"""A result table keyed by columns, kept as immutable versions on shared storage.
+
+Each change is written as a complete new version ``<root>/v=<n>`` and then committed by a small
+marker file ``<root>/_commits/<n>.json``; readers only see committed versions. This gives the
+exactly-once behaviour streaming and incremental jobs need without a transactional table
+format:
+
+* a version number is tied to its input (a micro-batch id, or a run number), so a replay of
+  the same input finds the version already committed and skips it,
+* a run that stops before its marker leaves an uncommitted folder, which the rerun overwrites,
+* the marker can carry metadata committed together with the data (e.g. how far the input was
+  read), so progress and results never disagree.
+
+Upserts replace the rows of every key present in the change and keep all other rows; keys
+match null-safely, so a null key is one key.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from podiumcart.sources.storage import list_names, read_text, write_text
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/v={version:020d}"
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:020d}.json"
+
+    def committed_versions(self) -> list[int]:
+        names = list_names(self.spark, f"{self.root}/_commits")
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json"))
+
+    def latest_version(self) -> int | None:
+        versions = self.committed_versions()
+        return versions[-1] if versions else None
+
+    def latest_meta(self) -> dict:
+        version = self.latest_version()
+        if version is None:
+            return {}
+        return json.loads(read_text(self.spark, self._commit_path(version))).get("meta", {})
+
+    def read(self) -> DataFrame:
+        """The latest committed version; an empty table before the first commit."""
+        version = self.latest_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+
+    def upsert(self, changed: DataFrame, version: int, meta: dict | None = None) -> bool:
+        """Commits ``version``: earlier rows of the changed keys replaced by ``changed``.
+
+        Returns False, writing nothing, when ``version`` or a later one is already committed.
+        """
+        latest = self.latest_version()
+        if latest is not None and version <= latest:
+            return False
+        changed = changed.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        previous = self.read()
+        cond = reduce(lambda a, b: a & b,
+                      [F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) for k in self.keys])
+        kept = previous.alias("p").join(changed.select(*self.keys).distinct().alias("c"), cond, "left_anti")
+        merged = kept.select(*self.schema.fieldNames()).unionByName(changed)
+        merged.write.mode("overwrite").parquet(self._version_path(version))
+        write_text(self.spark, self._commit_path(version), json.dumps({"version": version, "meta": meta or {}}))
+        return True
