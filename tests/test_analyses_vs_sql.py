@@ -12,13 +12,14 @@ import pytest
 
 from podiumcart.plans import commerce, games, quality, reference_sql, reference_sql_names
 from podiumcart.sources import ingest
+from podiumcart.streaming import feeds
 from tests.compare import assert_same_bag
 
 FOLDERS = ("sf0.001", "odd")
 
 
 def job_of(name: str):
-    for module in (games, commerce, quality, ingest):
+    for module in (games, commerce, quality, ingest, feeds):
         fn = getattr(module, f"{name}_job", None)
         if fn is not None:
             return fn
