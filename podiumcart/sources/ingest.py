@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from podiumcart.functions.expressions import parse_month_first_date
 from podiumcart.session import run_folder
 from podiumcart.sources import schemas
 from podiumcart.sources.tables import read_table
@@ -30,6 +31,20 @@ def read_delivered(spark: SparkSession, path: str, schema: StructType, fmt: str
     return reader.format(fmt).load(path)
 
 
+def read_commerce_csv(spark: SparkSession, path: str, schema: StructType, date_pattern: str = "MM-dd-yyyy") -> DataFrame:
+    """Reads a commerce CSV whose dates are written month first (``09-22-2017``).
+
+    Dates are read as text and converted with the pattern, since a plain cast of month-first
+    text fails; every other column takes its declared type.
+    """
+    from pyspark.sql.types import DateType, StringType, StructField
+    as_text = StructType([StructField(f.name, StringType() if isinstance(f.dataType, DateType) else f.dataType, True)
+                          for f in schema.fields])
+    raw = read_delivered(spark, path, as_text, "csv")
+    return raw.select(*[parse_month_first_date(f.name).alias(f.name) if isinstance(f.dataType, DateType)
+                        else F.col(f.name) for f in schema.fields])
+
+
 def _row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     parts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n.split(".")[-1]).alias("table_name"), "row_count")
              for n in names]
@@ -76,12 +91,13 @@ COMMERCE_SOURCES = (
 )
 
 
-def load_commerce_tables(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
+def load_commerce_tables(spark: SparkSession, data_dir: str, database: str, fmt: str = "parquet") -> DataFrame:
     """Rebuilds ``users``, ``goldusers_signup``, ``product`` and ``sales`` in ``database``.
 
     Each table is dropped, created empty with its declared schema and then filled with every
     delivered row (no deduplication, filtering or trimming; ``recorded_at`` is not kept).
     A rerun, also after a stop part way, drops and rebuilds, so it leaves the same tables.
+    ``fmt="csv"`` reads ``<source>.csv`` files with month-first dates instead of Parquet.
     Returns ``table_name, row_count`` per table.
     """
     written = []
@@ -90,7 +106,9 @@ def load_commerce_tables(spark: SparkSession, data_dir: str, database: str) -> D
         full = f"`{database}`.`{target}`"
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         spark.catalog.createTable(f"{database}.{target}", source="parquet", schema=schema)
-        rows = read_table(spark, data_dir, source).select(
+        delivered = (read_commerce_csv(spark, f"{data_dir.rstrip('/')}/{source}.csv", schemas.DELIVERED[source])
+                     if fmt == "csv" else read_table(spark, data_dir, source))
+        rows = delivered.select(
             *[F.col(c).cast(schema[c].dataType).alias(c) for c in columns])
         rows.write.insertInto(full, overwrite=False)
         written.append(f"{database}.{target}")

@@ -174,3 +174,27 @@ def test_results_do_not_depend_on_partitioning(odd):
     spread = odd.purchases.repartition(7, "product_id")
     for fn in (commerce.member_transaction_rank, commerce.first_purchase_as_member):
         assert bag(fn(spread, odd.gold_members)) == bag(fn(odd.purchases, odd.gold_members))
+
+
+def test_commerce_load_reads_month_first_dates(spark, scratch_dir):
+    # Invented rows in the month-first form the original inserts used.
+    src = os.path.join(scratch_dir, "csv")
+    os.makedirs(src)
+    files = {
+        "app_users": "userid,signup_date\n1,09-02-2014\n3,04-11-2014\n",
+        "gold_members": "userid,gold_signup_date\n1,09-22-2017\n3,04-21-2017\n",
+        "products": "product_id,product_name,price\n1,p1,980\n2,p2,870\n",
+        "purchases": "userid,created_date,product_id,recorded_at\n1,03-11-2016,1,2016-03-11 10:00:00\n"
+                     "3,,2,2016-12-15 08:00:00\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(src, f"{name}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    ingest.ensure_database(spark, "csv_load", os.path.join(scratch_dir, "csv_load.db"))
+    counts = dict(tuple(r) for r in ingest.load_commerce_tables(spark, src, "csv_load", fmt="csv").collect())
+    assert counts == {"users": 2, "goldusers_signup": 2, "product": 2, "sales": 2}
+    import datetime as dt
+    sales = {tuple(r) for r in spark.table("csv_load.sales").collect()}
+    assert sales == {(1, dt.date(2016, 3, 11), 1), (3, None, 2)}
+    gold = {tuple(r) for r in spark.table("csv_load.goldusers_signup").collect()}
+    assert (1, dt.date(2017, 9, 22)) in gold
