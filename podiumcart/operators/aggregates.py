@@ -30,3 +30,17 @@ def present_in_all(df: DataFrame, entity: str, item: str, universe: DataFrame |
     total = universe.agg(F.count_distinct(item)).scalar()
     per_entity = df.groupBy(entity).agg(F.count_distinct(item).alias(count_name))
     return per_entity.where(F.col(count_name) == total)
+
+
+def extra_copies(df: DataFrame) -> Column:
+    """Scalar subquery: rows beyond the first of each set of identical rows.
+
+    Only 64-bit row hashes cross the shuffle for the whole input. The rows of the hashes seen
+    more than once (copies, plus any collisions) are then grouped on every column, so the
+    count is exact while full rows are shuffled only for the candidates.
+    """
+    hashed = df.withColumn("__h", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("__h")
+    candidates = hashed.join(repeated, "__h", "left_semi").drop("__h")
+    copies = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return copies.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint")).scalar()

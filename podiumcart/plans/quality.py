@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podiumcart.operators.aggregates import extra_copies
 from podiumcart.session import run_folder
 from podiumcart.sources.storage import path_exists
 from podiumcart.sources.tables import Tables
@@ -25,13 +26,12 @@ def athlete_events_quality_report(ae: DataFrame, nr: DataFrame) -> DataFrame:
     Rules: ``sex`` is exactly M or F; ``medal`` is exactly Gold, Silver, Bronze or NA;
     ``age`` is NA or ASCII digits; ``games`` reads year, a space, season; ``noc_unlisted``:
     the code has a ``noc_regions`` row; ``repeated``: rows beyond the first of each set of
-    identical rows. The first five are counted in one pass; the last needs one aggregation
-    over whole rows, which combines map-side.
+    identical rows. The first five are counted in one pass; repeats are found from row hashes
+    and confirmed on whole rows (``extra_copies``).
     """
     listed = nr.select("noc").where(F.col("noc").isNotNull()).distinct().withColumn("__listed", F.lit(True))
     checked = ae.join(listed, "noc", "left")
-    repeats = (ae.groupBy(*ae.columns).agg(F.count(F.lit(1)).alias("__n"))
-                 .agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint")).scalar())
+    repeats = extra_copies(ae)
     expected_games = F.concat(F.col("year").cast("string"), F.lit(" "), F.col("season"))
     counts = checked.agg(
         _fails(F.col("sex").isin(*SEX_VALUES)).alias("sex"),
