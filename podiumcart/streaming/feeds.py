@@ -52,11 +52,14 @@ def read_feed(spark: SparkSession, source_dir: str, schema: StructType, file_glo
 def keep_current(stream: DataFrame, table: KeyedTable, checkpoint_dir: str, output_mode: str = "update",
                  finish: Callable[[DataFrame], DataFrame] | None = None,
                  merge: Callable[[DataFrame, KeyedTable], DataFrame] | None = None,
+                 meta: Callable[[DataFrame, dict], dict] | None = None,
                  trigger: str | None = None) -> DataFrame | StreamingQuery:
     """Upserts each micro-batch of ``stream`` into ``table``.
 
     ``finish`` maps the changed rows to table rows (e.g. points from a running sum);
-    ``merge`` instead computes the replacement rows from the batch and the stored table.
+    ``merge`` instead computes the replacement rows from the batch and the stored table;
+    ``meta`` derives metadata committed with the version from the batch and the previous
+    metadata (e.g. how far the feed has been read).
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = table.latest_version()
@@ -65,7 +68,7 @@ def keep_current(stream: DataFrame, table: KeyedTable, checkpoint_dir: str, outp
         batch = batch.persist()
         try:
             rows = merge(batch, table) if merge else (finish(batch) if finish else batch)
-            table.upsert(rows, batch_id)
+            table.upsert(rows, batch_id, meta=meta(batch, table.latest_meta()) if meta else None)
         finally:
             batch.unpersist()
 
@@ -197,6 +200,8 @@ def medal_table_stream(spark: SparkSession, source_dir: str, noc_regions: DataFr
 # A purchase is on time when it reaches the feed before midnight UTC starting the fourth day
 # after its purchase day, i.e. at most three days after that day ends.
 ON_TIME_DAYS = 4
+POSITION_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+ON_TIME_SCHEMA = StructType([schemas.PURCHASES["created_date"], _long("purchases"), _long("late_dropped")])
 
 
 def daily_purchases_on_time(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -204,18 +209,38 @@ def daily_purchases_on_time(spark: SparkSession, source_dir: str, table_dir: str
                             trigger: str | None = None):
     """Purchases per day split into on-time rows and rows that arrived too late.
 
-    The on-time count of a day is final once the feed has passed the day's limit; rows arriving
-    later only raise ``late_dropped``, so every row is accounted for: on-time plus late equals
-    the day's rows. The state holds one entry per purchase day.
+    Every row is accounted for: on-time plus late equals the day's rows. Each table version
+    also commits how far the feed has been read (the latest ``recorded_at`` seen), so
+    ``days_past_limit`` lists exactly the days whose lateness limit has passed, whose on-time
+    count can no longer change; later rows of such a day only raise ``late_dropped``. Once the
+    available feed has been read, the job returns every day. The state holds one entry per
+    purchase day.
     """
     feed = _purchase_feed(spark, source_dir, file_glob, max_files).where(F.col("created_date").isNotNull())
     deadline = F.date_add(F.col("created_date"), ON_TIME_DAYS).cast("timestamp")
     on_time = F.col("recorded_at") < deadline
     per_day = feed.groupBy("created_date").agg(count_where(on_time).alias("purchases"),
-                                               count_where(~on_time | on_time.isNull()).alias("late_dropped"))
-    schema = StructType([schemas.PURCHASES["created_date"], _long("purchases"), _long("late_dropped")])
-    return keep_current(per_day, KeyedTable(spark, table_dir, ["created_date"], schema), checkpoint_dir,
-                        trigger=trigger)
+                                               count_where(~on_time | on_time.isNull()).alias("late_dropped"),
+                                               F.max("recorded_at").alias("__last_seen"))
+
+    def position(batch: DataFrame, previous: dict) -> dict:
+        seen = batch.agg(F.date_format(F.max("__last_seen"), POSITION_FORMAT).alias("p")).first()["p"]
+        known = [p for p in (seen, previous.get("feed_position")) if p]
+        return {"feed_position": max(known)} if known else {}
+
+    table = KeyedTable(spark, table_dir, ["created_date"], ON_TIME_SCHEMA)
+    return keep_current(per_day, table, checkpoint_dir, finish=lambda b: b.drop("__last_seen"),
+                        meta=position, trigger=trigger)
+
+
+def days_past_limit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Days of the on-time table whose lateness limit the feed has already passed."""
+    table = KeyedTable(spark, table_dir, ["created_date"], ON_TIME_SCHEMA)
+    reached = table.latest_meta().get("feed_position")
+    if reached is None:
+        return table.read().limit(0)
+    limit = F.date_add(F.col("created_date"), ON_TIME_DAYS).cast("timestamp")
+    return table.read().where(limit <= F.to_timestamp(F.lit(reached), POSITION_FORMAT))
 
 
 # Jobs over a data folder: the delivered table is read as the feed, lookups as fixed tables;

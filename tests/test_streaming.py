@@ -143,3 +143,16 @@ def test_keyed_table_skips_committed_versions(spark, scratch_dir):
     assert not table.upsert(spark.createDataFrame([(1, dt.date(2021, 1, 1))], schema), 0)
     assert table.upsert(spark.createDataFrame([(None, dt.date(2022, 1, 1))], schema), 1)
     assert bag(table.read()) == Counter({(1, dt.date(2020, 1, 1)): 1, (None, dt.date(2022, 1, 1)): 1})
+
+
+def test_days_past_limit_are_final(spark, feed, scratch_dir):
+    purchases, files = feed
+    feed_dir, table, ckpt = (os.path.join(scratch_dir, n) for n in ("feed", "t", "c"))
+    deliver(files, 2, feed_dir)
+    feeds.daily_purchases_on_time(spark, feed_dir, table, ckpt, max_files=1)
+    early = {r["created_date"]: r["purchases"] for r in feeds.days_past_limit(spark, table).collect()}
+    assert early
+    deliver(files, PARTS, feed_dir)
+    final = {r["created_date"]: r["purchases"] for r in
+             feeds.daily_purchases_on_time(spark, feed_dir, table, ckpt, max_files=1).collect()}
+    assert all(final[d] == n for d, n in early.items())
