@@ -349,3 +349,51 @@ def customer_visit_days_approx_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def product_popularity_heavy_hitters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_popularity_heavy_hitters(Tables(spark, data_dir).purchases)
+
+
+def member_spend_around_signup(purchases: DataFrame, products: DataFrame, gold_members: DataFrame,
+                               years: int = 1) -> DataFrame:
+    """Per member, purchases and spend in the ``years`` before joining and the ``years`` after.
+
+    Before is from the same date ``years`` earlier up to the day before joining; after is from
+    the joining day through its anniversary. Purchases pair with every catalogue row of their
+    id (unlisted ids dropped); null prices add nothing. One row per member with a purchase in
+    either period; a membership row repeated counts its purchases again.
+    """
+    periods = (gold_members.select("userid", "gold_signup_date")
+                           .withColumn("__from", add_years("gold_signup_date", -years))
+                           .withColumn("__to", add_years("gold_signup_date", years)))
+    window = interval_join(periods, _sales(purchases), "userid", "__from", "__to", "created_date")
+    priced = window.join(products.select("product_id", "price"), "product_id", "inner")
+    before = F.col("created_date") < F.col("gold_signup_date")
+    return priced.groupBy("userid").agg(
+        F.count_if(before).cast("bigint").alias("purchases_before"),
+        F.sum(F.when(before, F.col("price"))).cast("bigint").alias("spend_before"),
+        F.count_if(~before).cast("bigint").alias("purchases_after"),
+        F.sum(F.when(~before, F.col("price"))).cast("bigint").alias("spend_after"))
+
+
+# A purchase arrives late when it reaches the feed on or after midnight UTC starting the fourth
+# day after its purchase day.
+LATE_AFTER_DAYS = 4
+
+
+def late_arrivals_by_product(purchases: DataFrame) -> DataFrame:
+    """Per product id, purchases in the feed and those that arrived late, most late first.
+
+    Rows with a null date or null arrival time are not judged and count in neither column.
+    """
+    judged = purchases.where(F.col("created_date").isNotNull() & F.col("recorded_at").isNotNull())
+    late = F.col("recorded_at") >= F.date_add(F.col("created_date"), LATE_AFTER_DAYS).cast("timestamp")
+    return (judged.groupBy("product_id")
+                  .agg(F.count(F.lit(1)).alias("purchases"), F.count_if(late).cast("bigint").alias("late_arrivals"))
+                  .orderBy(F.col("late_arrivals").desc()))
+
+
+def member_spend_around_signup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return member_spend_around_signup(t.purchases, t.products, t.gold_members)
+
+
+def late_arrivals_by_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrivals_by_product(Tables(spark, data_dir).purchases)

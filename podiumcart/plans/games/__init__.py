@@ -413,3 +413,42 @@ def nations_per_games_approx(ae: DataFrame) -> DataFrame:
 
 def nations_per_games_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return nations_per_games_approx(Tables(spark, data_dir).athlete_events)
+
+
+def athlete_medals_by_id(ae: DataFrame, nr: DataFrame) -> DataFrame:
+    """Medal rows per athlete id, name and region, so namesakes with different ids stay apart.
+
+    Unlisted codes keep their rows under a null region; an athlete who competed for several
+    regions has a row per region. Ordered by total, then gold, descending.
+    """
+    medals = _medal_rows(ae).select("id", "name", "noc", "medal").join(nr.select("noc", "region"), "noc", "left")
+    counts = tally(medals, ["id", "name", "region"], {**_colour_measures(), "total_medals": F.lit(True)})
+    return (counts.withColumnRenamed("region", "nation")
+                  .orderBy(F.col("total_medals").desc(), F.col("gold_medals").desc()))
+
+
+def medal_share_by_games(ae: DataFrame, nr: DataFrame) -> DataFrame:
+    """Each region's share of an edition's medal rows, in basis points rounded half up.
+
+    Counted over entries paired with ``noc_regions`` (unlisted codes dropped, a null region one
+    group); the share is computed in integers, so it is exact. The window sees one row per
+    edition and region.
+    """
+    medals = _medal_rows(ae).select("games", "noc").join(nr.select("noc", "region"), "noc", "inner")
+    counts = medals.groupBy("games", "region").agg(F.count(F.lit(1)).alias("medal_rows"))
+    edition = F.sum("medal_rows").over(Window.partitionBy("games"))
+    share = F.call_function("div", F.col("medal_rows") * 20000 + F.col("__edition"), F.col("__edition") * 2)
+    return (counts.withColumn("__edition", edition)
+                  .select("games", F.col("region").alias("nation"), "medal_rows",
+                          share.cast("bigint").alias("share_bp"))
+                  .orderBy("games", F.col("medal_rows").desc()))
+
+
+def athlete_medals_by_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return athlete_medals_by_id(t.athlete_events, t.noc_regions)
+
+
+def medal_share_by_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return medal_share_by_games(t.athlete_events, t.noc_regions)

@@ -43,6 +43,9 @@ ORDERS = {
     "medal_leaders_with_total": [("games", False)],
     "team_sport_medals_by_games": [("total_medals", True)],
     "product_popularity": [("sale_count", True)],
+    "athlete_medals_by_id": [("total_medals", True), ("gold_medals", True)],
+    "medal_share_by_games": [("games", False)],
+    "late_arrivals_by_product": [("late_arrivals", True)],
 }
 
 
