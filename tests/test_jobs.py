@@ -198,3 +198,14 @@ def test_commerce_load_reads_month_first_dates(spark, scratch_dir):
     assert sales == {(1, dt.date(2016, 3, 11), 1), (3, None, 2)}
     gold = {tuple(r) for r in spark.table("csv_load.goldusers_signup").collect()}
     assert (1, dt.date(2017, 9, 22)) in gold
+
+
+def test_no_window_sorts_raw_rows_of_a_customer(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    numbered = plan_text(commerce.member_transaction_rank(t.purchases, t.gold_members))
+    assert "row_number()" not in numbered
+    assert "HashAggregate" in numbered.split("Window")[1]
+    for df in (commerce.first_purchase(t.purchases), commerce.first_purchase_as_member(t.purchases, t.gold_members),
+               commerce.last_purchase_before_membership(t.purchases, t.gold_members),
+               games.top_athletes_by_medals(t.athlete_events, t.noc_regions)):
+        assert "Window" not in plan_text(df)
