@@ -43,7 +43,7 @@ def test_top_k_with_ties(spark, seed, dense):
 @pytest.mark.parametrize("largest", [False, True])
 @pytest.mark.parametrize("nulls_first", [False, True])
 def test_rows_at_extreme(spark, seed, largest, nulls_first):
-    data = rows(seed)
+    data = rows(seed) + [(9, None, 1), (9, None, 2)]
     df = spark.createDataFrame(data, "k int, v int, w int")
     got = bag(rows_at_extreme(df, ["k"], "v", largest=largest, nulls_first=nulls_first))
     groups = defaultdict(list)
