@@ -101,11 +101,8 @@ def sports_in_all_games(ae: DataFrame, season: str = "summer") -> DataFrame:
 # 7
 def sports_played_once(ae: DataFrame) -> DataFrame:
     """Sports seen at exactly one edition, with that edition, by sport."""
-    # Distinct editions per sport, a null edition counting as one more value.
-    editions = F.count_distinct("games") + F.max(F.col("games").isNull().cast("int"))
-    per_sport = (ae.where(F.col("sport").isNotNull())
-                   .groupBy("sport")
-                   .agg(editions.alias("__n"), F.min("games").alias("games")))
+    pairs = ae.where(F.col("sport").isNotNull()).select("sport", "games").distinct()
+    per_sport = pairs.groupBy("sport").agg(F.count(F.lit(1)).alias("__n"), F.min("games").alias("games"))
     return (per_sport.where(F.col("__n") == 1)
                      .select("games", "sport", F.lit(1).cast("bigint").alias("no_of_games"))
                      .orderBy("sport"))

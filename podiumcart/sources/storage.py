@@ -43,8 +43,3 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
 
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Removes ``path`` recursively; callers only pass paths they created in the same run."""
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)
