@@ -59,12 +59,16 @@ def label(name: str | Column, count: str | Column) -> Column:
 def ratio_text(numerator: str | Column, denominator: str | Column, prefix: str = "1:") -> Column:
     """``prefix`` followed by numerator/denominator rounded half away from zero to two places.
 
-    Division is decimal, so 201/200 prints 1.01; a zero denominator raises a division error
-    and a value of 1000 or more overflows ``decimal(5,2)``, both under ANSI evaluation.
+    Division is decimal, so 201/200 prints 1.01. A zero denominator fails with a division
+    error and a rounded value of 1000 or more with an overflow error, whatever the session's
+    ANSI setting.
     """
-    quotient = col(numerator).cast("decimal(20,0)") / col(denominator).cast("decimal(20,0)")
-    fixed = F.round(quotient, 2).cast("decimal(5,2)")
-    return F.concat(F.lit(prefix), fixed.cast("string"))
+    num, den = col(numerator).cast("decimal(20,0)"), col(denominator).cast("decimal(20,0)")
+    rounded = F.round(num / F.when(den != 0, den), 2)
+    checked = (F.when(den == 0, F.raise_error(F.lit("division by zero: the denominator of the ratio is 0")))
+                .when(rounded >= 1000, F.raise_error(F.lit("overflow: the ratio does not fit decimal(5,2)")))
+                .otherwise(rounded.cast("decimal(5,2)")))
+    return F.concat(F.lit(prefix), checked.cast("string"))
 
 
 def int_div(value: str | Column, divisor: int | Column) -> Column:

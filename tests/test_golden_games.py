@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.errors import ArithmeticException
 
 from podiumcart.plans import games as g
 from tests.fixtures import ENTRIES, games_tables
@@ -51,8 +50,17 @@ def test_sex_ratio(spark, t):
     ae, _ = t
     assert g.sex_ratio(ae).collect()[0]["ratio"] == "1:1.33"
     males_only, _ = games_tables(spark, [e for e in ENTRIES if e[2] == "M"])
-    with pytest.raises(ArithmeticException):
+    with pytest.raises(Exception, match="division by zero"):
         g.sex_ratio(males_only).collect()
+    # Invented rows: 1,000 men and one woman.
+    crowd = [(i, f"M{i}", "M", "30", "Aland", "AAA", 2000, "Summer", "X", "Hockey", "NA") for i in range(1000)]
+    lopsided, _ = games_tables(spark, crowd + [ENTRIES[0]])
+    with pytest.raises(Exception, match="overflow"):
+        g.sex_ratio(lopsided).collect()
+    ratio_of_201_to_200 = [(i, f"M{i}", "M", "30", "A", "AAA", 2000, "Summer", "X", "H", "NA") for i in range(201)]
+    ratio_of_201_to_200 += [(1000 + i, f"F{i}", "F", "30", "A", "AAA", 2000, "Summer", "X", "H", "NA") for i in range(200)]
+    close, _ = games_tables(spark, ratio_of_201_to_200)
+    assert g.sex_ratio(close).collect()[0]["ratio"] == "1:1.01"
 
 
 def test_top_k_keeps_ties(t):
