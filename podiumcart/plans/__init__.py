@@ -1,6 +1,6 @@
 """Analyses, reports, data-quality and incremental jobs built from the operators.
 
-Many analyses come with a reference SQL statement, kept as ``<analysis>.sql`` beside the
+Many analyses come with a expected-result SQL statement, kept as ``<analysis>.sql`` beside the
 analysis code. It states the result over views named after the delivered tables and serves as
 an independent check of the DataFrame plan (it runs on DuckDB in the test suite).
 """
@@ -13,8 +13,8 @@ _SQL_PACKAGES = ("podiumcart.plans.games", "podiumcart.plans.commerce", "podiumc
                  "podiumcart.streaming")
 
 
-def reference_sql(name: str) -> str | None:
-    """The reference SQL statement of analysis ``name``, or None when it has none."""
+def expected_sql(name: str) -> str | None:
+    """The expected-result SQL statement of analysis ``name``, or None when it has none."""
     for package in _SQL_PACKAGES:
         candidate = resources.files(package).joinpath(f"{name}.sql")
         if candidate.is_file():
@@ -22,8 +22,8 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all analyses that carry a reference SQL statement."""
+def expected_sql_names() -> list[str]:
+    """Names of all analyses that carry a expected-result SQL statement."""
     names = []
     for package in _SQL_PACKAGES:
         names += [p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql")]

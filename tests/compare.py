@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL on DuckDB and compare results with Spark DataFrames."""
+"""Helpers that run expected-result SQL on DuckDB and compare results with Spark DataFrames."""
 
 from __future__ import annotations
 

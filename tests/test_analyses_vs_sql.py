@@ -1,4 +1,4 @@
-"""Every analysis with reference SQL returns the same rows as that SQL run on DuckDB.
+"""Every analysis with expected-result SQL returns the same rows as that SQL run on DuckDB.
 
 Runs over the smallest generated tables and over the small copy with nulls, repeated rows
 and repeated keys. Analyses whose result has a stated order are also checked for it.
@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from podiumcart.plans import commerce, games, quality, reference_sql, reference_sql_names
+from podiumcart.plans import commerce, games, quality, expected_sql, expected_sql_names
 from podiumcart.sources import ingest
 from podiumcart.streaming import feeds
 from tests.compare import assert_same_bag
@@ -60,10 +60,10 @@ def assert_ordered(rows, keys):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, data_root, name, folder):
+@pytest.mark.parametrize("name", expected_sql_names())
+def test_matches_expected_sql(spark, data_root, name, folder):
     data_dir = os.path.join(data_root, folder)
     result = job_of(name)(spark, data_dir)
-    rows = assert_same_bag(result, data_dir, reference_sql(name))
+    rows = assert_same_bag(result, data_dir, expected_sql(name))
     if name in ORDERS and rows:
         assert_ordered(rows, ORDERS[name])

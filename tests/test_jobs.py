@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from podiumcart.plans import commerce, games, incremental, quality, reference_sql, reports
+from podiumcart.plans import commerce, games, incremental, quality, expected_sql, reports
 from podiumcart.sources import ingest
 from podiumcart.sources.tables import Tables
 from tests.compare import duckdb_rows
@@ -87,7 +87,7 @@ def test_commerce_load_is_repeatable(spark, data_root, scratch_dir):
     ingest.ensure_database(spark, "load_test", os.path.join(scratch_dir, "load_test.db"))
     first = bag(ingest.load_commerce_tables(spark, data_dir, "load_test"))
     second = bag(ingest.load_commerce_tables(spark, data_dir, "load_test"))
-    _, expected = duckdb_rows(data_dir, reference_sql("commerce_table_load"))
+    _, expected = duckdb_rows(data_dir, expected_sql("commerce_table_load"))
     assert first == second == Counter(expected)
     assert [f.dataType.simpleString() for f in spark.table("load_test.sales").schema] == ["bigint", "date", "bigint"]
 
@@ -129,7 +129,7 @@ def test_reports_count_every_answer(spark, data_root, scratch_dir):
     t = Tables(spark, data_dir)
     report = reports.games_questions_report(t.athlete_events, t.noc_regions, os.path.join(scratch_dir, "g"))
     for number, name, count in report.collect():
-        _, rows = duckdb_rows(data_dir, reference_sql(name))
+        _, rows = duckdb_rows(data_dir, expected_sql(name))
         assert count == len(rows), name
     ordered = spark.read.parquet(os.path.join(scratch_dir, "g", "14_medal_table")).collect()
     golds = [r["gold_medals"] for r in ordered]
@@ -137,7 +137,7 @@ def test_reports_count_every_answer(spark, data_root, scratch_dir):
     report = reports.commerce_questions_report(t.purchases, t.products, t.gold_members, os.path.join(scratch_dir, "c"))
     assert [r[0] for r in report.orderBy("answer").collect()] == list(range(1, 17))
     for number, name, count in report.collect():
-        _, rows = duckdb_rows(data_dir, reference_sql(name))
+        _, rows = duckdb_rows(data_dir, expected_sql(name))
         assert count == len(rows), name
 
 
