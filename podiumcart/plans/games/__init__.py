@@ -1,7 +1,7 @@
 """Games analyses: participation, sports, medal tables and leaders over the athlete entries.
 
 Each analysis is a pure function of the ``athlete_events`` (``ae``) and ``noc_regions`` (``nr``)
-DataFrames with the question's literals as default arguments, followed by a job function of
+DataFrames with its usual parameter values as default arguments, followed by a job function of
 ``(spark, data_dir)`` that reads the tables and applies it. Text parameters match ignoring
 case; join, group and sort keys compare exactly.
 

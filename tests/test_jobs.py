@@ -177,7 +177,7 @@ def test_results_do_not_depend_on_partitioning(odd):
 
 
 def test_commerce_load_reads_month_first_dates(spark, scratch_dir):
-    # Invented rows in the month-first form the original inserts used.
+    # Invented rows with month-first dates.
     src = os.path.join(scratch_dir, "csv")
     os.makedirs(src)
     files = {
