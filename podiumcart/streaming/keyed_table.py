@@ -1,18 +1,23 @@
-"""A result table keyed by columns, kept as immutable versions on shared storage.
+"""A result table keyed by columns, kept on shared storage as a snapshot plus change sets.
 
-Each change is written as a complete new version ``<root>/v=<n>`` and then committed by a small
-marker file ``<root>/_commits/<n>.json``; readers only see committed versions. This gives the
-exactly-once behaviour streaming and incremental jobs need without a transactional table
-format:
+Each upsert writes only its changed rows as version ``<root>/v=<n>`` and then commits a small
+marker ``<root>/_commits/<n>.json`` naming the snapshot and the change sets that make up the
+table. Readers see committed versions only, and for every key take the rows of the newest
+version holding that key. Every ``compact_every`` versions the upsert writes a full snapshot
+instead, so reads stay cheap while a micro-batch costs only its own changes (plus, amortized,
+one snapshot per ``compact_every`` batches).
+
+This gives the exactly-once behaviour streaming and incremental jobs need without a
+transactional table format:
 
 * a version number is tied to its input (a micro-batch id, or a run number), so a replay of
   the same input finds the version already committed and skips it,
 * a run that stops before its marker leaves an uncommitted folder, which the rerun overwrites,
-* the marker can carry metadata committed together with the data (e.g. how far the input was
+* the marker carries metadata committed together with the data (e.g. how far the input was
   read), so progress and results never disagree.
 
-Upserts replace the rows of every key present in the change and keep all other rows; keys
-match null-safely, so a null key is one key.
+An upsert replaces all stored rows of every key present in the change; keys match
+null-safely, so a null key is one key.
 """
 
 from __future__ import annotations
@@ -27,13 +32,18 @@ from pyspark.sql.types import StructType
 
 from podiumcart.sources.storage import list_names, read_text, write_text
 
+# Change sets kept before an upsert folds everything into a new snapshot.
+COMPACT_EVERY = 8
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType,
+                 compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = max(1, int(compact_every))
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v={version:020d}"
@@ -49,21 +59,43 @@ class KeyedTable:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
-    def latest_meta(self) -> dict:
+    def _latest_commit(self) -> dict:
         version = self.latest_version()
         if version is None:
-            return {}
-        return json.loads(read_text(self.spark, self._commit_path(version))).get("meta", {})
+            return {"snapshot": None, "changes": [], "meta": {}}
+        return json.loads(read_text(self.spark, self._commit_path(version)))
 
-    def read(self) -> DataFrame:
-        """The latest committed version; an empty table before the first commit."""
-        version = self.latest_version()
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
+    def latest_meta(self) -> dict:
+        return self._latest_commit().get("meta", {})
+
+    def _part(self, version: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._version_path(version))
 
+    def _newest_per_key(self, parts: list[tuple[int, DataFrame]]) -> DataFrame:
+        """Rows of the newest part that holds each key."""
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        if len(parts) == 1:
+            return parts[0][1]
+        tagged = reduce(lambda a, b: a.unionByName(b),
+                        [df.select(*self.schema.fieldNames()).withColumn("__ver", F.lit(v)) for v, df in parts])
+        newest = tagged.groupBy(*self.keys).agg(F.max("__ver").alias("__newest"))
+        cond = reduce(lambda a, b: a & b,
+                      [F.col(f"t.{k}").eqNullSafe(F.col(f"n.{k}")) for k in self.keys]
+                      + [F.col("t.__ver") == F.col("n.__newest")])
+        return tagged.alias("t").join(newest.alias("n"), cond, "inner").select(
+            *[F.col(f"t.{c}") for c in self.schema.fieldNames()])
+
+    def _committed_parts(self, commit: dict) -> list[tuple[int, DataFrame]]:
+        versions = ([commit["snapshot"]] if commit.get("snapshot") is not None else []) + list(commit["changes"])
+        return [(v, self._part(v)) for v in versions]
+
+    def read(self) -> DataFrame:
+        """The table as of the latest committed version; empty before the first commit."""
+        return self._newest_per_key(self._committed_parts(self._latest_commit()))
+
     def upsert(self, changed: DataFrame, version: int, meta: dict | None = None) -> bool:
-        """Commits ``version``: earlier rows of the changed keys replaced by ``changed``.
+        """Commits ``version``: stored rows of the changed keys replaced by ``changed``.
 
         Returns False, writing nothing, when ``version`` or a later one is already committed.
         """
@@ -71,11 +103,15 @@ class KeyedTable:
         if latest is not None and version <= latest:
             return False
         changed = changed.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        previous = self.read()
-        cond = reduce(lambda a, b: a & b,
-                      [F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) for k in self.keys])
-        kept = previous.alias("p").join(changed.select(*self.keys).distinct().alias("c"), cond, "left_anti")
-        merged = kept.select(*self.schema.fieldNames()).unionByName(changed)
-        merged.write.mode("overwrite").parquet(self._version_path(version))
-        write_text(self.spark, self._commit_path(version), json.dumps({"version": version, "meta": meta or {}}))
+        commit = self._latest_commit()
+        if len(commit["changes"]) + 1 >= self.compact_every:
+            snapshot = self._newest_per_key(self._committed_parts(commit) + [(version, changed)])
+            snapshot.write.mode("overwrite").parquet(self._version_path(version))
+            marker = {"version": version, "snapshot": version, "changes": []}
+        else:
+            changed.write.mode("overwrite").parquet(self._version_path(version))
+            marker = {"version": version, "snapshot": commit.get("snapshot"),
+                      "changes": list(commit["changes"]) + [version]}
+        marker["meta"] = meta or {}
+        write_text(self.spark, self._commit_path(version), json.dumps(marker))
         return True

@@ -156,3 +156,27 @@ def test_days_past_limit_are_final(spark, feed, scratch_dir):
     final = {r["created_date"]: r["purchases"] for r in
              feeds.daily_purchases_on_time(spark, feed_dir, table, ckpt, max_files=1).collect()}
     assert all(final[d] == n for d, n in early.items())
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 8])
+def test_keyed_table_change_sets_and_snapshots_agree(spark, scratch_dir, compact_every):
+    import datetime as dt
+    schema = schemas.GOLD_MEMBERS
+    table = KeyedTable(spark, os.path.join(scratch_dir, f"kt{compact_every}"), ["userid"], schema,
+                       compact_every=compact_every)
+    day = dt.date(2020, 1, 1)
+    changes = [
+        [(1, day), (2, day), (None, day)],
+        [(2, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 2))],
+        [(None, dt.date(2022, 1, 1)), (3, day)],
+        [(1, dt.date(2023, 1, 1))],
+        [(2, dt.date(2024, 1, 1))],
+    ]
+    expected = {}
+    for version, rows in enumerate(changes):
+        for key in {k for k, _ in rows}:
+            expected[key] = [r for r in rows if r[0] == key]
+        assert table.upsert(spark.createDataFrame(rows, schema), version)
+        want = Counter(r for group in expected.values() for r in group)
+        assert bag(table.read()) == want
+    assert not table.upsert(spark.createDataFrame([(9, day)], schema), 2)
