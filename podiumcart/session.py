@@ -32,16 +32,16 @@ def build_session(app_name: str = "podiumcart", master: str | None = None, conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming progress, result tables of the registered stream jobs and lineage cuts live
-    under it. When the setting is absent (a local test session), a fresh folder is created
-    and recorded in the session so later calls agree.
+    Streaming progress, result tables of the registered jobs and lineage cuts live under it.
+    Only a local session without the setting gets a fresh folder of its own (recorded as the
+    context's checkpoint folder so later calls agree); on a cluster the setting is required,
+    since a machine-local folder would not survive the loss of an executor or the driver host.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for this job")
         root = tempfile.mkdtemp(prefix="podiumcart-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
