@@ -397,3 +397,27 @@ def member_spend_around_signup_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def late_arrivals_by_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals_by_product(Tables(spark, data_dir).purchases)
+
+
+def customer_retention_by_signup_year(app_users: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per sign-up year and purchase year, how many of the year's new customers bought.
+
+    ``cohort_size`` is the number of accounts created in the sign-up year; ``customers`` the
+    number of them with a dated purchase in the purchase year (a purchase may precede the
+    sign-up). Purchases are first reduced to one row per customer and year, so a customer
+    with a huge history adds at most one row per year to the join.
+    """
+    cohorts = app_users.select("userid", F.year("signup_date").alias("signup_year"))
+    sizes = cohorts.groupBy("signup_year").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (purchases.where(F.col("userid").isNotNull() & F.col("created_date").isNotNull())
+                       .select("userid", F.year("created_date").alias("purchase_year")).distinct())
+    buyers = (cohorts.join(active, "userid", "inner")
+                     .groupBy("signup_year", "purchase_year").agg(F.count(F.lit(1)).alias("customers")))
+    return (buyers.join(sizes, "signup_year", "inner")
+                  .select("signup_year", "purchase_year", "customers", "cohort_size")
+                  .orderBy("signup_year", "purchase_year"))
+
+
+def customer_retention_by_signup_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customer_retention_by_signup_year(t.app_users, t.purchases)

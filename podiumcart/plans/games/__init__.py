@@ -449,3 +449,24 @@ def athlete_medals_by_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def medal_share_by_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return medal_share_by_games(t.athlete_events, t.noc_regions)
+
+
+def sport_medal_concentration(ae: DataFrame, nr: DataFrame) -> DataFrame:
+    """Per sport and edition, how much of the medal rows the leading region won.
+
+    Counted over entries paired with ``noc_regions`` (unlisted codes dropped, a null region one
+    group). ``leader_share_bp`` is the leading region's share in basis points, rounded half up
+    in integers. Most dominated first.
+    """
+    medals = _medal_rows(ae).select("sport", "games", "noc").join(nr.select("noc", "region"), "noc", "inner")
+    per_region = medals.groupBy("sport", "games", "region").agg(F.count(F.lit(1)).alias("__n"))
+    per_event = per_region.groupBy("sport", "games").agg(F.sum("__n").cast("bigint").alias("medal_rows"),
+                                                         F.max("__n").alias("leader_rows"))
+    share = F.call_function("div", F.col("leader_rows") * 20000 + F.col("medal_rows"), F.col("medal_rows") * 2)
+    return (per_event.withColumn("leader_share_bp", share.cast("bigint"))
+                     .orderBy(F.col("leader_share_bp").desc(), "sport", "games"))
+
+
+def sport_medal_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sport_medal_concentration(t.athlete_events, t.noc_regions)

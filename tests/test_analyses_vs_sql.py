@@ -46,6 +46,8 @@ ORDERS = {
     "athlete_medals_by_id": [("total_medals", True), ("gold_medals", True)],
     "medal_share_by_games": [("games", False)],
     "late_arrivals_by_product": [("late_arrivals", True)],
+    "sport_medal_concentration": [("leader_share_bp", True)],
+    "customer_retention_by_signup_year": [("signup_year", False), ("purchase_year", False)],
 }
 
 
