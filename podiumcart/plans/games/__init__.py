@@ -470,3 +470,31 @@ def sport_medal_concentration(ae: DataFrame, nr: DataFrame) -> DataFrame:
 def sport_medal_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sport_medal_concentration(t.athlete_events, t.noc_regions)
+
+
+def medal_streaks(ae: DataFrame, nr: DataFrame) -> DataFrame:
+    """Per region, sport and season, the longest run of consecutive editions with a medal.
+
+    Editions of a season are numbered by year over all entries of that season; a region's run
+    continues while it won at least one medal row in the sport at each next edition. Entries
+    pair with ``noc_regions`` on the exact code (unlisted codes dropped, a null region one
+    group). Windows run over one row per edition, or per region, sport and edition, so they
+    stay small. Longest first.
+    """
+    editions = ae.select("season", "year").distinct()
+    numbered = editions.withColumn("__k", F.dense_rank().over(Window.partitionBy("season").orderBy("year")))
+    won = (_medal_rows(ae).select("noc", "sport", "season", "year")
+                          .join(nr.select("noc", "region"), "noc", "inner")
+                          .select("region", "sport", "season", "year").distinct()
+                          .join(numbered, ["season", "year"], "inner"))
+    run_of = Window.partitionBy("region", "sport", "season").orderBy("__k")
+    islands = won.withColumn("__island", F.col("__k") - F.row_number().over(run_of))
+    runs = islands.groupBy("region", "sport", "season", "__island").agg(F.count(F.lit(1)).alias("__len"))
+    return (runs.groupBy("region", "sport", "season").agg(F.max("__len").cast("bigint").alias("longest_streak"))
+                .withColumnRenamed("region", "nation")
+                .orderBy(F.col("longest_streak").desc(), "nation", "sport", "season"))
+
+
+def medal_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return medal_streaks(t.athlete_events, t.noc_regions)

@@ -47,6 +47,7 @@ ORDERS = {
     "medal_share_by_games": [("games", False)],
     "late_arrivals_by_product": [("late_arrivals", True)],
     "sport_medal_concentration": [("leader_share_bp", True)],
+    "medal_streaks": [("longest_streak", True)],
     "customer_retention_by_signup_year": [("signup_year", False), ("purchase_year", False)],
 }
 

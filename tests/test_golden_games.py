@@ -110,3 +110,12 @@ def test_medal_matching_ignores_case(spark):
     rows = [ENTRIES[0], ENTRIES[1][:10] + ("GOLD",)]
     ae, nr = games_tables(spark, rows)
     assert bag(g.medal_table(ae, nr)) == Counter({("Aland", 2, 0, 0): 1})
+
+
+def test_medal_streaks_follow_the_season_calendar(t):
+    ae, nr = t
+    streaks = {(r["nation"], r["sport"], r["season"]): r["longest_streak"] for r in g.medal_streaks(ae, nr).collect()}
+    assert streaks[("Aland", "Hockey", "Summer")] == 2
+    assert streaks[("Bland", "Hockey", "Summer")] == 2
+    assert streaks[("Aland", "Skiing", "Winter")] == 1
+    assert streaks[("Bland", "Rowing", "Summer")] == 1
