@@ -43,3 +43,13 @@ def read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
 
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the calling job created earlier in the same run.
+
+    Callers track what they wrote themselves; never pass a path from an argument, a setting
+    or the data.
+    """
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)

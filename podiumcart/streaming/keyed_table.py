@@ -17,7 +17,9 @@ transactional table format:
   read), so progress and results never disagree.
 
 An upsert replaces all stored rows of every key present in the change; keys match
-null-safely, so a null key is one key.
+null-safely, so a null key is one key. After writing a snapshot, a table object removes the
+data folders of the versions it replaced, but only those it wrote itself; folders written by
+earlier runs are left alone.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from podiumcart.sources.storage import list_names, read_text, write_text
+from podiumcart.sources.storage import list_names, read_text, remove_own_folder, write_text
 
 # Change sets kept before an upsert folds everything into a new snapshot.
 COMPACT_EVERY = 8
@@ -44,6 +46,8 @@ class KeyedTable:
         self.keys = list(keys)
         self.schema = schema
         self.compact_every = max(1, int(compact_every))
+        # Versions this instance wrote; only these are ever removed, once a snapshot replaces them.
+        self._written: set[int] = set()
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v={version:020d}"
@@ -114,4 +118,11 @@ class KeyedTable:
                       "changes": list(commit["changes"]) + [version]}
         marker["meta"] = meta or {}
         write_text(self.spark, self._commit_path(version), json.dumps(marker))
+        self._written.add(version)
+        if marker["snapshot"] == version:
+            superseded = ([commit["snapshot"]] if commit.get("snapshot") is not None else []) + list(commit["changes"])
+            for old in superseded:
+                if old in self._written:
+                    remove_own_folder(self.spark, self._version_path(old))
+                    self._written.discard(old)
         return True

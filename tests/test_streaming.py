@@ -180,3 +180,18 @@ def test_keyed_table_change_sets_and_snapshots_agree(spark, scratch_dir, compact
         want = Counter(r for group in expected.values() for r in group)
         assert bag(table.read()) == want
     assert not table.upsert(spark.createDataFrame([(9, day)], schema), 2)
+
+
+def test_snapshot_removes_only_versions_written_by_the_same_table(spark, scratch_dir):
+    import datetime as dt
+    schema = schemas.GOLD_MEMBERS
+    root = os.path.join(scratch_dir, "kt")
+    day = dt.date(2020, 1, 1)
+    earlier = KeyedTable(spark, root, ["userid"], schema, compact_every=3)
+    earlier.upsert(spark.createDataFrame([(1, day)], schema), 0)
+    table = KeyedTable(spark, root, ["userid"], schema, compact_every=3)
+    table.upsert(spark.createDataFrame([(2, day)], schema), 1)
+    table.upsert(spark.createDataFrame([(3, day)], schema), 2)
+    versions = sorted(n for n in os.listdir(root) if n.startswith("v="))
+    assert versions == ["v=00000000000000000000", "v=00000000000000000002"]
+    assert bag(table.read()) == Counter({(1, day): 1, (2, day): 1, (3, day): 1})
