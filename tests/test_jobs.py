@@ -209,3 +209,12 @@ def test_no_window_sorts_raw_rows_of_a_customer(spark, data_root):
                commerce.last_purchase_before_membership(t.purchases, t.gold_members),
                games.top_athletes_by_medals(t.athlete_events, t.noc_regions)):
         assert "Window" not in plan_text(df)
+
+
+def test_command_line_runner_writes_the_result(spark, data_root, scratch_dir):
+    from podiumcart.__main__ import main
+    out = os.path.join(scratch_dir, "medal_table")
+    main(["plans.games:medal_table_job", os.path.join(data_root, "sf0.001"), out])
+    written = spark.read.parquet(out)
+    expected = games.medal_table_job(spark, os.path.join(data_root, "sf0.001"))
+    assert bag(written) == bag(expected)
