@@ -218,3 +218,18 @@ def test_command_line_runner_writes_the_result(spark, data_root, scratch_dir):
     written = spark.read.parquet(out)
     expected = games.medal_table_job(spark, os.path.join(data_root, "sf0.001"))
     assert bag(written) == bag(expected)
+
+
+def test_laws_between_analyses(odd):
+    ae, nr = odd.athlete_events, odd.noc_regions
+    by_games = games.medal_table_by_games(ae, nr)
+    summed = by_games.groupBy("nation").agg(*[F.sum(c).cast("bigint").alias(c)
+                                              for c in ("gold_medals", "silver_medals", "bronze_medals")])
+    assert bag(summed) == bag(games.medal_table(ae, nr))
+    assert not (bag(games.medalists_without_gold(ae, nr)) - bag(by_games))
+    matched = bag(commerce.first_purchase_matched_user(odd.purchases))
+    first = bag(commerce.first_purchase(odd.purchases)
+                .where("userid IS NOT NULL AND created_date IS NOT NULL").drop("rn"))
+    assert matched == first
+    ranks = commerce.customer_product_ranks(odd.purchases)
+    assert bag(ranks.where("rank_products = 1")) == bag(commerce.customer_favourite_product(odd.purchases))
