@@ -227,9 +227,9 @@ def test_laws_between_analyses(odd):
                                               for c in ("gold_medals", "silver_medals", "bronze_medals")])
     assert bag(summed) == bag(games.medal_table(ae, nr))
     assert not (bag(games.medalists_without_gold(ae, nr)) - bag(by_games))
-    matched = bag(commerce.first_purchase_matched_user(odd.purchases))
-    first = bag(commerce.first_purchase(odd.purchases)
-                .where("userid IS NOT NULL AND created_date IS NOT NULL").drop("rn"))
-    assert matched == first
+    # The two first-purchase forms agree where every purchase has a customer and a date; a
+    # customer with undated purchases has those in first position for first_purchase only.
+    dated = odd.purchases.where("userid IS NOT NULL AND created_date IS NOT NULL")
+    assert bag(commerce.first_purchase_matched_user(dated)) == bag(commerce.first_purchase(dated).drop("rn"))
     ranks = commerce.customer_product_ranks(odd.purchases)
     assert bag(ranks.where("rank_products = 1")) == bag(commerce.customer_favourite_product(odd.purchases))
