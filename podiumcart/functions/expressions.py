@@ -46,9 +46,18 @@ def is_medal(c: str | Column = "medal") -> Column:
     return text_in(c, MEDAL_COLOURS)
 
 
-def count_where(condition: Column) -> Column:
-    """Number of rows where ``condition`` holds, zero (never null) for an empty group."""
-    return F.coalesce(F.sum(F.when(condition, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
+def count_where(condition: Column, weight: str | None = None) -> Column:
+    """Number of rows where ``condition`` holds, zero (never null) for an empty group.
+
+    With ``weight``, each row stands for that many rows (a rolled-up input).
+    """
+    one = F.col(weight) if weight else F.lit(1)
+    return F.coalesce(F.sum(F.when(condition, one).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
+
+
+def row_count(weight: str | None = None) -> Column:
+    """Rows in a group, or the sum of ``weight`` over a rolled-up input."""
+    return F.coalesce(F.sum(weight), F.lit(0)).cast("bigint") if weight else F.count(F.lit(1))
 
 
 def label(name: str | Column, count: str | Column) -> Column:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from podiumcart.functions.expressions import count_where
 
 
-def tally(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+def tally(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], weight: str | None = None) -> DataFrame:
     """One row per group with a zero-filled count for each named condition.
 
     All categories are counted in one pass with partial aggregation, instead of one scan per
-    category; ``pivot().count()`` would give null, not zero, for an empty category.
+    category; ``pivot().count()`` would give null, not zero, for an empty category. With
+    ``weight``, each input row counts as that many rows.
     """
-    return df.groupBy(*keys).agg(*[count_where(cond).alias(name) for name, cond in measures.items()])
+    return df.groupBy(*keys).agg(*[count_where(cond, weight).alias(name) for name, cond in measures.items()])
 
 
 def present_in_all(df: DataFrame, entity: str, item: str, universe: DataFrame | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podiumcart.functions.expressions import (
-    MEDAL_COLOURS, is_medal, label, medal_prefilter, ratio_text, same_text,
+    MEDAL_COLOURS, is_medal, label, medal_prefilter, ratio_text, row_count, same_text,
 )
 from podiumcart.operators.aggregates import present_in_all, tally
 from podiumcart.operators.ranking import rows_at_extreme, top_k_with_ties
@@ -181,10 +181,14 @@ def top_nations_by_medals(ae: DataFrame, nr: DataFrame, k: int = 5) -> DataFrame
     return top_k_with_ties(totals, "total_medals", k).select(F.col("region").alias("nation"), "total_medals")
 
 
-def _medal_counts(ae: DataFrame, nr: DataFrame, keys: list[str]) -> DataFrame:
-    joined = ae.select(*[c for c in keys if c != "region"], "noc", "medal").join(
+def _weighted(weight: str | None) -> list[str]:
+    return [weight] if weight else []
+
+
+def _medal_counts(ae: DataFrame, nr: DataFrame, keys: list[str], weight: str | None = None) -> DataFrame:
+    joined = ae.select(*[c for c in keys if c != "region"], "noc", "medal", *_weighted(weight)).join(
         nr.select("noc", "region"), "noc", "inner")
-    return tally(joined, keys, _colour_measures()).withColumnRenamed("region", "nation")
+    return tally(joined, keys, _colour_measures(), weight).withColumnRenamed("region", "nation")
 
 
 def _by_colour() -> list[Column]:
@@ -192,20 +196,23 @@ def _by_colour() -> list[Column]:
 
 
 # 14
-def medal_table(ae: DataFrame, nr: DataFrame) -> DataFrame:
-    """Gold, silver and bronze rows per region, zeros included, best first."""
-    return _medal_counts(ae, nr, ["region"]).orderBy(*_by_colour())
+def medal_table(ae: DataFrame, nr: DataFrame, weight: str | None = None) -> DataFrame:
+    """Gold, silver and bronze rows per region, zeros included, best first.
+
+    ``weight`` names a row-count column when ``ae`` is a rollup (``entry_rollup``).
+    """
+    return _medal_counts(ae, nr, ["region"], weight).orderBy(*_by_colour())
 
 
 # 15
-def medal_table_by_games(ae: DataFrame, nr: DataFrame) -> DataFrame:
+def medal_table_by_games(ae: DataFrame, nr: DataFrame, weight: str | None = None) -> DataFrame:
     """Gold, silver and bronze rows per edition and region, by edition then best first."""
-    counts = _medal_counts(ae, nr, ["games", "region"])
+    counts = _medal_counts(ae, nr, ["games", "region"], weight)
     return counts.select("games", "nation", *COLOUR_COLUMNS).orderBy(F.col("games"), *_by_colour())
 
 
 # 16, 17
-def medal_leaders(ae: DataFrame, nr: DataFrame, with_total: bool = False) -> DataFrame:
+def medal_leaders(ae: DataFrame, nr: DataFrame, with_total: bool = False, weight: str | None = None) -> DataFrame:
     """Per edition, the leading region of each colour as 'region - count' labels.
 
     Leaders are all regions with the largest positive count, so ties multiply the edition's
@@ -217,8 +224,9 @@ def medal_leaders(ae: DataFrame, nr: DataFrame, with_total: bool = False) -> Dat
                 "bronze": same_text("medal", "bronze")}
     if with_total:
         measures["total"] = F.lit(True)
-    medals = _medal_rows(ae).select("games", "noc", "medal").join(nr.select("noc", "region"), "noc", "inner")
-    counts = tally(medals, ["games", "region"], measures)
+    medals = (_medal_rows(ae).select("games", "noc", "medal", *_weighted(weight))
+                             .join(nr.select("noc", "region"), "noc", "inner"))
+    counts = tally(medals, ["games", "region"], measures, weight)
     per_games = Window.partitionBy("games")
     for m in measures:
         counts = counts.withColumn(f"__max_{m}", F.max(m).over(per_games))
@@ -230,15 +238,15 @@ def medal_leaders(ae: DataFrame, nr: DataFrame, with_total: bool = False) -> Dat
     return leaders.select("games", *measures).orderBy("games")
 
 
-def medal_leaders_with_total(ae: DataFrame, nr: DataFrame) -> DataFrame:
+def medal_leaders_with_total(ae: DataFrame, nr: DataFrame, weight: str | None = None) -> DataFrame:
     """``medal_leaders`` plus the region leading on all medals together."""
-    return medal_leaders(ae, nr, with_total=True)
+    return medal_leaders(ae, nr, with_total=True, weight=weight)
 
 
 # 18
-def medalists_without_gold(ae: DataFrame, nr: DataFrame) -> DataFrame:
+def medalists_without_gold(ae: DataFrame, nr: DataFrame, weight: str | None = None) -> DataFrame:
     """Per edition, regions with no gold but some silver and some bronze there."""
-    counts = _medal_counts(ae, nr, ["games", "region"])
+    counts = _medal_counts(ae, nr, ["games", "region"], weight)
     return (counts.where((F.col("gold_medals") == 0) & (F.col("silver_medals") > 0) & (F.col("bronze_medals") > 0))
                   .select("games", "nation", *COLOUR_COLUMNS)
                   .orderBy(F.col("games"), F.col("silver_medals").desc(), F.col("bronze_medals").desc()))
@@ -252,21 +260,22 @@ def nations_never_gold(ae: DataFrame, nr: DataFrame) -> DataFrame:
 
 
 # 19
-def best_sport_for_nation(ae: DataFrame, noc: str = "VRL") -> DataFrame:
+def best_sport_for_nation(ae: DataFrame, noc: str = "VRL", weight: str | None = None) -> DataFrame:
     """The sport or sports with most medal rows for one committee code, ties kept."""
     kept = _medal_rows(ae).where(same_text("noc", noc))
     pushable = _exact_case_variants("noc", noc)
     if pushable is not None:
         kept = kept.where(pushable)
-    per_sport = kept.groupBy("sport").agg(F.count(F.lit(1)).alias("total_medals"))
+    per_sport = kept.groupBy("sport").agg(row_count(weight).alias("total_medals"))
     return rows_at_extreme(per_sport, [], "total_medals", largest=True)
 
 
 # 20
-def team_sport_medals_by_games(ae: DataFrame, team: str = "Verlandia", sport: str = "Hockey") -> DataFrame:
+def team_sport_medals_by_games(ae: DataFrame, team: str = "Verlandia", sport: str = "Hockey",
+                               weight: str | None = None) -> DataFrame:
     """Medal rows per edition for one team in one sport, most first."""
     kept = _medal_rows(ae).where(same_text("team", team) & same_text("sport", sport))
-    return (kept.groupBy("team", "sport", "games").agg(F.count(F.lit(1)).alias("total_medals"))
+    return (kept.groupBy("team", "sport", "games").agg(row_count(weight).alias("total_medals"))
                 .orderBy(F.col("total_medals").desc()))
 
 
@@ -296,6 +305,26 @@ QUESTIONS = (
 )
 
 
+# Columns of the entry rollup, enough for every question that needs no athlete name.
+ROLLUP_COLUMNS = ("games", "year", "season", "city", "noc", "sport", "team", "medal")
+ROLLUP_WEIGHT = "entry_rows"
+# Questions answered from the rollup: by distinct values, or by counts weighted with its row count.
+FROM_ROLLUP_DISTINCT = frozenset({"games_count", "games_list", "nations_per_games", "participation_extremes",
+                                  "nations_in_all_games", "sports_in_all_games", "sports_played_once",
+                                  "sports_per_games"})
+FROM_ROLLUP_WEIGHTED = frozenset({"medal_table", "medal_table_by_games", "medal_leaders", "medal_leaders_with_total",
+                                  "medalists_without_gold", "best_sport_for_nation", "team_sport_medals_by_games"})
+
+
+def entry_rollup(ae: DataFrame) -> DataFrame:
+    """Entries counted per distinct (edition, year, season, city, code, sport, team, medal).
+
+    Its size depends on how many editions, codes, sports and teams there are, not on how many
+    entries; fifteen of the twenty questions can be answered from it instead of the entries.
+    """
+    return ae.groupBy(*ROLLUP_COLUMNS).agg(F.count(F.lit(1)).alias(ROLLUP_WEIGHT))
+
+
 # Jobs: read the delivered tables under ``data_dir`` and run one analysis.
 def games_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return games_count(Tables(spark, data_dir).athlete_events)

@@ -233,3 +233,18 @@ def test_laws_between_analyses(odd):
     assert bag(commerce.first_purchase_matched_user(dated)) == bag(commerce.first_purchase(dated).drop("rn"))
     ranks = commerce.customer_product_ranks(odd.purchases)
     assert bag(ranks.where("rank_products = 1")) == bag(commerce.customer_favourite_product(odd.purchases))
+
+
+def test_rollup_answers_equal_entry_answers(odd):
+    ae, nr = odd.athlete_events, odd.noc_regions
+    rollup = games.entry_rollup(ae)
+    for name, fn, uses_regions in games.QUESTIONS:
+        if name in games.FROM_ROLLUP_WEIGHTED:
+            args = (rollup, nr) if uses_regions else (rollup,)
+            got = fn(*args, weight=games.ROLLUP_WEIGHT)
+        elif name in games.FROM_ROLLUP_DISTINCT:
+            got = fn(rollup, nr) if uses_regions else fn(rollup)
+        else:
+            continue
+        expected = fn(ae, nr) if uses_regions else fn(ae)
+        assert bag(got) == bag(expected), name
