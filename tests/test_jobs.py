@@ -248,3 +248,12 @@ def test_rollup_answers_equal_entry_answers(odd):
             continue
         expected = fn(ae, nr) if uses_regions else fn(ae)
         assert bag(got) == bag(expected), name
+
+
+def test_flagship_entry_fails_without_rows(spark, scratch_dir):
+    from podiumcart.sources import schemas
+    empty = os.path.join(scratch_dir, "empty")
+    spark.createDataFrame([], schemas.ATHLETE_EVENTS).write.parquet(os.path.join(empty, "athlete_events.parquet"))
+    spark.createDataFrame([], schemas.NOC_REGIONS).write.parquet(os.path.join(empty, "noc_regions.parquet"))
+    with pytest.raises(RuntimeError, match="no rows"):
+        games.flagship_entry_job(spark, empty)

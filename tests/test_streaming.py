@@ -195,3 +195,21 @@ def test_snapshot_removes_only_versions_written_by_the_same_table(spark, scratch
     versions = sorted(n for n in os.listdir(root) if n.startswith("v="))
     assert versions == ["v=00000000000000000000", "v=00000000000000000002"]
     assert bag(table.read()) == Counter({(1, day): 1, (2, day): 1, (3, day): 1})
+
+
+
+def test_processing_time_trigger_keeps_running_until_stopped(spark, feed, scratch_dir):
+    from pyspark.sql.types import LongType, StructField, StructType
+    purchases, files = feed
+    feed_dir = os.path.join(scratch_dir, "feed")
+    deliver(files, PARTS, feed_dir)
+    table = os.path.join(scratch_dir, "t")
+    query = feeds.product_popularity_stream(spark, feed_dir, table, os.path.join(scratch_dir, "c"),
+                                            trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    schema = StructType([schemas.PURCHASES["product_id"], StructField("sale_count", LongType())])
+    result = KeyedTable(spark, table, ["product_id"], schema).read()
+    assert bag(result) == bag(commerce.product_popularity(purchases))
