@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podiumcart.functions.expressions import DEFAULT_POINT_RULES, add_years, points_for, whole_units
@@ -421,3 +421,26 @@ def customer_retention_by_signup_year(app_users: DataFrame, purchases: DataFrame
 def customer_retention_by_signup_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return customer_retention_by_signup_year(t.app_users, t.purchases)
+
+
+def customer_purchase_gaps(purchases: DataFrame) -> DataFrame:
+    """Per customer, distinct purchase days, first and last day, and the longest gap in days.
+
+    ``longest_gap_days`` is the largest number of days between two consecutive purchase days,
+    null for a customer with a single day. Undated purchases and purchases without a customer
+    are left out. The window runs over one row per customer and day, so a customer's rows in
+    one task are bounded by the calendar, not by how much they bought.
+    """
+    days = (purchases.where(F.col("userid").isNotNull() & F.col("created_date").isNotNull())
+                     .select("userid", "created_date").distinct())
+    previous = F.lag("created_date").over(Window.partitionBy("userid").orderBy("created_date"))
+    gaps = days.withColumn("__gap", F.datediff(F.col("created_date"), previous))
+    return gaps.groupBy("userid").agg(
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.min("created_date").alias("first_day"),
+        F.max("created_date").alias("last_day"),
+        F.max("__gap").cast("bigint").alias("longest_gap_days"))
+
+
+def customer_purchase_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_purchase_gaps(Tables(spark, data_dir).purchases)

@@ -135,3 +135,8 @@ def test_null_keys_and_dates_form_their_own_groups(spark):
     assert (None, None, 2, 1) in firsts and (2, None, 3, 1) in firsts
     visits = dict(tuple(r) for r in c.customer_visit_days(t["purchases"]).collect())
     assert visits[None] == 1 and visits[2] == 4
+
+
+def test_purchase_gaps(t):
+    gaps = {r["userid"]: (r["purchase_days"], r["longest_gap_days"]) for r in c.customer_purchase_gaps(t["purchases"]).collect()}
+    assert gaps == {1: (7, 583), 2: (4, 679), 3: (5, 741)}
