@@ -1,4 +1,4 @@
-"""Grouped aggregation operators: conditional tallies and relational division."""
+"""Grouped aggregation operators: conditional tallies, relational division and exact copy counts."""
 
 from __future__ import annotations
 

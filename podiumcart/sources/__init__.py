@@ -1,0 +1 @@
+"""Declared schemas, table readers, ingest and catalog loads, and storage helpers."""
