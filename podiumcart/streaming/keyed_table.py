@@ -49,6 +49,17 @@ class KeyedTable:
         # Versions this instance wrote; only these are ever removed, once a snapshot replaces them.
         self._written: set[int] = set()
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, keys: Sequence[str]) -> "KeyedTable":
+        """An existing table, its schema taken from the stored files of its latest version."""
+        probe = cls(spark, root, keys, StructType([]))
+        commit = probe._latest_commit()
+        versions = ([commit["snapshot"]] if commit.get("snapshot") is not None else []) + list(commit["changes"])
+        if not versions:
+            raise FileNotFoundError(f"no committed version under {root}")
+        schema = spark.read.parquet(probe._version_path(versions[0])).schema
+        return cls(spark, root, keys, schema)
+
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v={version:020d}"
 

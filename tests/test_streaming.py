@@ -213,3 +213,4 @@ def test_processing_time_trigger_keeps_running_until_stopped(spark, feed, scratc
     schema = StructType([schemas.PURCHASES["product_id"], StructField("sale_count", LongType())])
     result = KeyedTable(spark, table, ["product_id"], schema).read()
     assert bag(result) == bag(commerce.product_popularity(purchases))
+    assert bag(KeyedTable.open(spark, table, ["product_id"]).read()) == bag(result)
