@@ -444,3 +444,32 @@ def customer_purchase_gaps(purchases: DataFrame) -> DataFrame:
 
 def customer_purchase_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_purchase_gaps(Tables(spark, data_dir).purchases)
+
+
+def cohort_spend_by_signup_year(app_users: DataFrame, purchases: DataFrame, products: DataFrame,
+                                years: int = 3) -> DataFrame:
+    """Per sign-up year, buyers and spend in each of the first ``years`` years after sign-up.
+
+    Year ``n`` runs from the (n-1)-th anniversary of the account's sign-up day up to the day
+    before the n-th (29 February anniversaries fall on 28 February). Purchases pair with every
+    catalogue row of their id (unlisted ids dropped); purchases before sign-up are left out.
+    ``cohort_size`` counts the accounts created in the sign-up year.
+    """
+    accounts = app_users.select("userid", "signup_date", F.year("signup_date").alias("signup_year"))
+    sizes = accounts.groupBy("signup_year").agg(F.count(F.lit(1)).alias("cohort_size"))
+    priced = (purchases.where(F.col("created_date").isNotNull()).select("userid", "created_date", "product_id")
+                       .join(products.select("product_id", "price"), "product_id", "inner"))
+    paired = accounts.join(priced, "userid", "inner")
+    whole = F.year("created_date") - F.year("signup_date")
+    elapsed = F.when(F.add_months("signup_date", whole * 12) <= F.col("created_date"), whole).otherwise(whole - 1)
+    inside = paired.withColumn("year_after", (elapsed + 1).cast("int")).where(F.col("year_after").between(1, years))
+    spend = inside.groupBy("signup_year", "year_after").agg(
+        F.count_distinct("userid").alias("customers"), F.sum("price").cast("bigint").alias("spend"))
+    return (spend.join(sizes, "signup_year", "inner")
+                 .select("signup_year", "year_after", "customers", "spend", "cohort_size")
+                 .orderBy("signup_year", "year_after"))
+
+
+def cohort_spend_by_signup_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return cohort_spend_by_signup_year(t.app_users, t.purchases, t.products)

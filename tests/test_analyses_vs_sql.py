@@ -49,6 +49,7 @@ ORDERS = {
     "sport_medal_concentration": [("leader_share_bp", True)],
     "medal_streaks": [("longest_streak", True)],
     "customer_retention_by_signup_year": [("signup_year", False), ("purchase_year", False)],
+    "cohort_spend_by_signup_year": [("signup_year", False), ("year_after", False)],
 }
 
 

@@ -140,3 +140,12 @@ def test_null_keys_and_dates_form_their_own_groups(spark):
 def test_purchase_gaps(t):
     gaps = {r["userid"]: (r["purchase_days"], r["longest_gap_days"]) for r in c.customer_purchase_gaps(t["purchases"]).collect()}
     assert gaps == {1: (7, 583), 2: (4, 679), 3: (5, 741)}
+
+
+def test_cohort_years_turn_on_the_anniversary(spark):
+    # Invented account signed up on 29 February, with purchases around its anniversaries.
+    t = commerce_tables(spark, sales=[(5, "2017-02-27", 1), (5, "2017-02-28", 2), (5, "2019-02-27", 3),
+                                      (5, "2019-02-28", 3), (5, "2016-02-01", 1)],
+                        users=[(5, d("2016-02-29")), (6, d("2016-06-01"))])
+    rows = [tuple(r) for r in c.cohort_spend_by_signup_year(t["app_users"], t["purchases"], t["products"]).collect()]
+    assert rows == [(2016, 1, 1, 980, 2), (2016, 2, 1, 870, 2), (2016, 3, 1, 330, 2)]
