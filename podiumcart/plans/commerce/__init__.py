@@ -473,3 +473,23 @@ def cohort_spend_by_signup_year(app_users: DataFrame, purchases: DataFrame, prod
 def cohort_spend_by_signup_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return cohort_spend_by_signup_year(t.app_users, t.purchases, t.products)
+
+
+def product_tier_mix_by_month(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Per calendar month of purchase and stored tier name, purchases and spend.
+
+    Purchases pair with every catalogue row of their id (unlisted ids dropped); tier names are
+    kept as stored, so ``P1`` and ``p1`` stay apart. Undated purchases are left out; null
+    prices add nothing to spend. By month, then most purchases first.
+    """
+    priced = (purchases.where(F.col("created_date").isNotNull()).select("created_date", "product_id")
+                       .join(products.select("product_id", "product_name", "price"), "product_id", "inner"))
+    month = F.trunc("created_date", "month").alias("month")
+    return (priced.groupBy(month, "product_name")
+                  .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").cast("bigint").alias("spend"))
+                  .orderBy("month", F.col("purchases").desc()))
+
+
+def product_tier_mix_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return product_tier_mix_by_month(t.purchases, t.products)

@@ -50,6 +50,7 @@ ORDERS = {
     "medal_streaks": [("longest_streak", True)],
     "customer_retention_by_signup_year": [("signup_year", False), ("purchase_year", False)],
     "cohort_spend_by_signup_year": [("signup_year", False), ("year_after", False)],
+    "product_tier_mix_by_month": [("month", False)],
 }
 
 
