@@ -493,3 +493,32 @@ def product_tier_mix_by_month(purchases: DataFrame, products: DataFrame) -> Data
 def product_tier_mix_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return product_tier_mix_by_month(t.purchases, t.products)
+
+
+def member_churn_signals(purchases: DataFrame, gold_members: DataFrame) -> DataFrame:
+    """Per gold member, signs of lapsing: last purchase day, days since it, median gap.
+
+    ``days_since_last`` counts from the latest purchase day in the whole feed;
+    ``median_gap_days`` is the median of the day gaps between consecutive purchase days
+    (interpolated, so it may end in .5), null with fewer than two purchase days. Members
+    without dated purchases appear with 0 purchase days and nulls. Gaps come from one row per
+    member and day, so a heavy buyer's rows in one task are bounded by the calendar.
+    """
+    members = gold_members.select("userid").where(F.col("userid").isNotNull()).distinct()
+    feed_end = purchases.agg(F.max("created_date")).scalar()
+    days = (purchases.where(F.col("created_date").isNotNull()).select("userid", "created_date").distinct()
+                     .join(members, "userid", "left_semi"))
+    previous = F.lag("created_date").over(Window.partitionBy("userid").orderBy("created_date"))
+    per_member = (days.withColumn("__gap", F.datediff(F.col("created_date"), previous))
+                      .groupBy("userid")
+                      .agg(F.count(F.lit(1)).alias("purchase_days"), F.max("created_date").alias("last_day"),
+                           F.median("__gap").alias("median_gap_days")))
+    return (members.join(per_member, "userid", "left")
+                   .select("userid", F.coalesce("purchase_days", F.lit(0)).cast("bigint").alias("purchase_days"),
+                           "last_day", F.datediff(feed_end, F.col("last_day")).cast("bigint").alias("days_since_last"),
+                           F.col("median_gap_days").cast("double").alias("median_gap_days")))
+
+
+def member_churn_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return member_churn_signals(t.purchases, t.gold_members)
