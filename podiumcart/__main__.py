@@ -1,8 +1,9 @@
 """Command-line runner: ``python -m podiumcart <module>:<job> <data_dir> <out_dir> [--format parquet]``.
 
 ``<module>`` is a module under ``podiumcart`` (for example ``plans.games``) and ``<job>`` one of
-its job functions of ``(spark, data_dir)``; the result is written to ``out_dir``. Under
-``spark-submit``, the cluster's session settings apply; otherwise a local session is built.
+its job functions of ``(spark, data_dir)``; the result is written to ``out_dir``. The session
+is the one ``spark-submit`` provides (or a local one), with the settings of
+``session.RECOMMENDED_CONF`` applied on top.
 """
 
 from __future__ import annotations
