@@ -270,6 +270,28 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
 
 
+def model_path() -> str:
+    """The model file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``ids``, and ``exact``, whether they decode to the text.
+
+    Only a text with the character that stands for a blank in pieces comes back changed.
+    """
+    model_file = model_file or model_path()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_pieces(model_file)
+        for part in w.slices(batches):
+            ids = model.encode(part.column("text"))
+            same = pc.equal(model.decode(ids), pc.fill_null(part.column("text").cast(pa.large_string()), ""))
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": ids, "exact": same})
+
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, exact boolean")
+
+
 def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
     """Number of ids, and digests of the ids and of the decoded text, per document."""
     return encode_pieces(docs, model_file).select(
@@ -280,5 +302,4 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
 
 def piece_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes and decodes every document of ``documents``."""
-    return piece_digests(spark.read.parquet(f"{data_dir}/documents.parquet"),
-                         os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return piece_digests(spark.read.parquet(f"{data_dir}/documents.parquet"), model_path())
