@@ -118,10 +118,25 @@ def file_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                   "signature": batch.column("signature")})
 
 
+def joined(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links that reach a smaller node, and the smallest that each reaches."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    one, two = ends.reshape(-1, 2).T
+    reach = np.arange(len(nodes))
+    while (reach[one] != reach[two]).any():
+        least = np.minimum(reach[one], reach[two])
+        np.minimum.at(reach, reach[one], least)
+        np.minimum.at(reach, reach[two], least)
+        reach = reach[reach]
+    moved = reach != np.arange(len(nodes))
+    return nodes[moved], nodes[reach[moved]]
+
+
 def near_in_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links that join all classes of a file that differ in at most MAX_APART slots.
+    """Links that join all classes of a file that differ in at most MAX_APART slots, one for each class.
 
-    In each round the first class of every file is compared with the others. Those within MAX_APART
+    In each round the class of the smallest id in every file is compared with the others, so that files
+    of one large family agree on few such classes and the links stay few. Those within MAX_APART
     slots are done: whatever is as near to them is within twice that of the first, and is linked too.
     """
     rows = [b for b in batches if b.num_rows]
@@ -129,7 +144,7 @@ def near_in_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return
     table = pa.Table.from_batches(rows)
     key, ids = table["key"].to_numpy(), table["doc_id"].to_numpy()
-    order = np.argsort(key, kind="stable")
+    order = np.lexsort((ids, key))
     key = key[order]
     twin = np.zeros(len(key), bool)
     twin[1:] = key[1:] == key[:-1]
@@ -146,8 +161,8 @@ def near_in_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         near = (apart <= 2 * MAX_APART) & (left != first)
         links.append(np.stack([ids[first[near]], ids[left[near]]], axis=1))
         left = left[apart > MAX_APART]
-    links = np.unique(np.concatenate(links), axis=0) if links else np.zeros((0, 2), np.int64)
-    yield pa.RecordBatch.from_pydict({"a": links[:, 0], "b": links[:, 1]})
+    nodes, smallest = joined(np.concatenate(links)) if links else (ids[:0], ids[:0])
+    yield pa.RecordBatch.from_pydict({"a": smallest, "b": nodes})
 
 
 def confirmed(group: pa.Table) -> pa.Table:
