@@ -31,7 +31,7 @@ FREQUENT, ENDINGS = 24, 40
 CLASSES = FREQUENT + ENDINGS
 BUCKETS = 1 << 13
 ROWS = 2 * BUCKETS + (CLASSES + 1) ** 2
-BATCH, RATE = 8192, 0.5
+BATCH, RATE = 4096, 0.5
 END = np.uint64(0x5E4D)  # the end token's hash
 
 
@@ -70,21 +70,26 @@ class Tokens:
                          2 * BUCKETS + kinds[0] * (CLASSES + 1) + kinds[1]])
 
 
-def class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the class probabilities after each context."""
-    logits = weights[rows[0]] + weights[rows[1]] + weights[rows[2]]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def class_powers(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The odds of all classes after each context, and their sums."""
+    powers = np.take(weights, rows[0], axis=0)
+    powers += np.take(weights, rows[1], axis=0)
+    powers += np.take(weights, rows[2], axis=0)
+    np.clip(powers, -60, 60, out=powers)  # far beyond any trained sum, within the range of floats
+    np.exp(powers, out=powers)
+    return powers, powers.sum(axis=1)
 
 
 def update(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient update on a batch of tokens, with a rate that falls where a weight row has moved much."""
-    miss = np.exp(class_odds(weights, rows))
+    miss, total = class_powers(weights, rows)
+    miss /= total[:, None]
     miss[np.arange(len(classes)), classes] -= 1
     for own in rows:
-        order = np.argsort(own)
+        order = np.argsort(own.astype(np.uint16), kind="stable")  # ROWS fits
         first = np.flatnonzero(np.diff(own[order], prepend=-1))
-        slope = np.add.reduceat(miss[order], first, axis=0)
+        # Numpy sums rows of complex numbers, two floats each, three times as fast.
+        slope = np.add.reduceat(np.take(miss, order, axis=0).view(np.complex64), first, axis=0).view(np.float32)
         hit = own[order[first]]
         squares[hit] += np.square(slope).mean(axis=1)
         weights[hit] -= RATE * slope / (np.sqrt(squares[hit])[:, None] + 1.0)
@@ -169,7 +174,8 @@ def language_model(docs: DataFrame, learn: Column) -> DataFrame:
         rows = tokens.contexts(classes)
         for at in range(0, len(classes), BATCH):
             part = classes[at:at + BATCH]
-            odds[at:at + BATCH] = class_odds(weights.value, rows[:, at:at + BATCH])[np.arange(len(part)), part]
+            powers, total = class_powers(weights.value, rows[:, at:at + BATCH])
+            odds[at:at + BATCH] = np.log(np.maximum(powers[np.arange(len(part)), part], 1e-30) / total)
         size = sizes[classes]
         within = np.log10((counts + 0.5) / (size[:, 0] + 0.5 * (size[:, 1] + 1)))
         per_text = lambda x: np.bincount(tokens.text, x, block.num_rows)
