@@ -102,7 +102,8 @@ class Compressors:
         at, best = 0, []
         while at < len(text):
             to = text.find(b" ", at + WINDOW, at + LONGEST_WINDOW)
-            to = min(len(text), at + LONGEST_WINDOW) if to < 0 else to
+            if to < 0 or len(text) - to < WINDOW:  # too little would be left for a window that compresses
+                to = min(len(text), at + LONGEST_WINDOW)
             window = text[at:to + 1]
             gain = len(ordinary.compress(window)) - len(toxic.compress(window))
             if gain > 0:

@@ -128,7 +128,7 @@ def grams(words: Words, n: int, shorter: np.ndarray | None = None) -> np.ndarray
         return words.hash
     shorter = grams(words, n - 1) if shorter is None else shorter
     out = shorter * _MIX_2
-    out[:len(out) - n + 1] += words.hash[n - 1:]
+    out[:max(0, len(out) - n + 1)] += words.hash[n - 1:]
     return out ^ (out >> np.uint64(31))
 
 
