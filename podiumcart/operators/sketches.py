@@ -6,6 +6,7 @@ cross the shuffle, never the raw (group, value) pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -38,21 +39,25 @@ def approx_distinct_by(df: DataFrame, keys: Sequence[str], value: str, name: str
               .select(*keys, F.theta_sketch_estimate("__sketch").cast("bigint").alias(name)))
 
 
-def heavy_hitters(df: DataFrame, item: str, name: str, min_share: float = 0.01,
-                  candidates: int = 1000, tracked: int = 10000) -> DataFrame:
+#: The most items that Spark's frequent-items sketch tracks.
+MAX_TRACKED = 1_000_000
+
+
+def heavy_hitters(df: DataFrame, item: str, name: str, min_share: float = 0.01) -> DataFrame:
     """Items making up at least ``min_share`` of the non-null rows, with their counts.
 
-    A frequent-items sketch (``approx_top_k``) proposes at most ``candidates`` items; its error
-    bound is a small fraction of the rows when ``tracked`` is large, so every item at or above
-    the share is among the proposals. The proposals, a list of bounded size, are broadcast
-    and their rows counted exactly in a second pass, so the reported counts are exact and no
-    item below the share is reported. Null items are never returned.
+    At most ``1 / min_share`` items can qualify. A frequent-items sketch tracks ten times as many,
+    so that its error stays well below the share, and proposes all of them. The proposals are
+    broadcast and their rows counted exactly in a second pass, so the reported counts are exact
+    and no item below the share is reported. Null items are never returned. A share too small
+    for the sketch raises an error.
     """
-    if candidates > tracked:
-        raise ValueError("candidates cannot exceed tracked")
+    tracked = max(10_000, math.ceil(10 / min_share))
+    if tracked > MAX_TRACKED:
+        raise ValueError(f"min_share must be at least {10 / MAX_TRACKED}")
     items = df.select(F.col(item).alias("__item")).where(F.col("__item").isNotNull())
     total = items.agg(F.count(F.lit(1))).scalar()
-    proposals = (items.agg(F.expr(f"approx_top_k(__item, {int(candidates)}, {int(tracked)})").alias("__top"))
+    proposals = (items.agg(F.expr(f"approx_top_k(__item, {tracked}, {tracked})").alias("__top"))
                       .select(F.explode("__top").alias("__e"))
                       .select(F.col("__e.item").alias("__item")))
     exact = (items.join(F.broadcast(proposals), "__item", "left_semi")

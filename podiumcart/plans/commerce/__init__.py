@@ -384,7 +384,8 @@ def late_arrivals_by_product(purchases: DataFrame) -> DataFrame:
     Rows with a null date or null arrival time are not judged and count in neither column.
     """
     judged = purchases.where(F.col("created_date").isNotNull() & F.col("recorded_at").isNotNull())
-    late = F.col("recorded_at") >= F.date_add(F.col("created_date"), LATE_AFTER_DAYS).cast("timestamp")
+    # In microseconds since 1970 UTC, whatever the session's time zone.
+    late = F.unix_micros("recorded_at") >= (F.unix_date("created_date").cast("bigint") + LATE_AFTER_DAYS) * 86_400_000_000
     return (judged.groupBy("product_id")
                   .agg(F.count(F.lit(1)).alias("purchases"), F.count_if(late).cast("bigint").alias("late_arrivals"))
                   .orderBy(F.col("late_arrivals").desc()))

@@ -25,18 +25,6 @@ from podiumcart.sources.tables import Tables
 COLOUR_COLUMNS = {"gold_medals": "gold", "silver_medals": "silver", "bronze_medals": "bronze"}
 
 
-def _exact_case_variants(c: str, value: str, limit: int = 64) -> Column | None:
-    """A pushable ``IN`` list of every upper/lower spelling of a short ``value``, else None."""
-    letters = sum(ch.isalpha() for ch in value)
-    if 2 ** letters > limit:
-        return None
-    variants = [""]
-    for ch in value:
-        options = {ch.lower(), ch.upper()} if ch.isalpha() else {ch}
-        variants = [v + o for v in variants for o in sorted(options)]
-    return F.col(c).isin(variants)
-
-
 def _medal_rows(ae: DataFrame) -> DataFrame:
     return ae.where(medal_prefilter("medal") & is_medal("medal"))
 
@@ -263,9 +251,6 @@ def nations_never_gold(ae: DataFrame, nr: DataFrame) -> DataFrame:
 def best_sport_for_nation(ae: DataFrame, noc: str = "VRL", weight: str | None = None) -> DataFrame:
     """The sport or sports with most medal rows for one committee code, ties kept."""
     kept = _medal_rows(ae).where(same_text("noc", noc))
-    pushable = _exact_case_variants("noc", noc)
-    if pushable is not None:
-        kept = kept.where(pushable)
     per_sport = kept.groupBy("sport").agg(row_count(weight).alias("total_medals"))
     return rows_at_extreme(per_sport, [], "total_medals", largest=True)
 

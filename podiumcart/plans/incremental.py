@@ -17,12 +17,6 @@ from podiumcart.sources.tables import Tables
 from podiumcart.streaming.keyed_table import KeyedTable
 
 SPEND_SCHEMA = StructType([StructField("userid", LongType(), True), StructField("total_amount", LongType(), True)])
-# Feed positions are stored as text in the session time zone, to the microsecond.
-POSITION_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
-
-def _position(ts: F.Column) -> F.Column:
-    return F.date_format(ts, POSITION_FORMAT)
 
 
 def fold_totals(stored: DataFrame, delta: DataFrame, key: str, value: str) -> DataFrame:
@@ -34,11 +28,11 @@ def fold_totals(stored: DataFrame, delta: DataFrame, key: str, value: str) -> Da
 
 
 def customer_spend_incremental_merge(purchases: DataFrame, products: DataFrame, table_dir: str,
-                                     upto: str | None = None) -> DataFrame:
+                                     upto: int | None = None) -> DataFrame:
     """One run: folds purchases not yet taken into the stored spend-per-customer table.
 
     A run takes the rows whose ``recorded_at`` is after the position committed by the previous
-    run and at or before ``upto`` (default: the latest row present). Their totals are added
+    run and at or before ``upto`` (default: the latest row present). Positions are microseconds since 1970 UTC. Their totals are added
     to the stored ones and written as a new table version; the new position is committed in
     the same marker, so a run that stops part way commits neither and its rerun takes the
     same rows again. Returns the stored table after the run.
@@ -48,13 +42,13 @@ def customer_spend_incremental_merge(purchases: DataFrame, products: DataFrame,
     taken = table.latest_meta().get("taken_upto")
     rows = purchases
     if taken is not None:
-        rows = rows.where(F.col("recorded_at") > F.to_timestamp(F.lit(taken), POSITION_FORMAT))
+        rows = rows.where(F.unix_micros("recorded_at") > taken)
     if upto is not None:
-        rows = rows.where(F.col("recorded_at") <= F.to_timestamp(F.lit(upto), POSITION_FORMAT))
-    position = rows.agg(_position(F.max("recorded_at")).alias("p")).first()["p"]
+        rows = rows.where(F.unix_micros("recorded_at") <= upto)
+    position = rows.agg(F.max(F.unix_micros("recorded_at")).alias("p")).first()["p"]
     if position is None:
         return table.read()
-    delta = customer_spend(rows.where(F.col("recorded_at") <= F.to_timestamp(F.lit(position), POSITION_FORMAT)),
+    delta = customer_spend(rows.where(F.unix_micros("recorded_at") <= position),
                            products)
     changed = fold_totals(table.read(), delta, "userid", "total_amount")
     latest = table.latest_version()
@@ -62,14 +56,12 @@ def customer_spend_incremental_merge(purchases: DataFrame, products: DataFrame,
     return table.read()
 
 
-def feed_positions(purchases: DataFrame, runs: int) -> list[str]:
+def feed_positions(purchases: DataFrame, runs: int) -> list[int]:
     """``runs - 1`` positions that cut the feed into roughly equal runs by arrival time."""
     if runs < 2:
         return []
     fractions = [i / runs for i in range(1, runs)]
-    micros = purchases.agg(F.percentile_approx(F.unix_micros("recorded_at"), fractions).alias("q")).first()["q"]
-    cuts = purchases.sparkSession.createDataFrame([(m,) for m in micros], "m bigint")
-    return [r["p"] for r in cuts.select(_position(F.timestamp_micros("m")).alias("p")).collect()]
+    return purchases.agg(F.percentile_approx(F.unix_micros("recorded_at"), fractions).alias("q")).first()["q"]
 
 
 def customer_spend_incremental_merge_job(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
@@ -92,15 +84,33 @@ def read_entries(spark: SparkSession, table_dir: str) -> DataFrame:
     return stored.select(*schemas.ATHLETE_EVENTS.fieldNames())
 
 
-def merge_redelivery(redelivered: DataFrame, table_dir: str) -> DataFrame:
-    """Replaces the stored entries of every edition present in ``redelivered``.
+ENTRY = ["id", "games", "event"]
+
+
+def merge_redelivery(redelivered: DataFrame, table_dir: str, whole_editions: bool = False) -> DataFrame:
+    """Replaces stored entries by their re-delivered rows, and adds entries that are new.
 
-    Entries carry no key, so an edition is the unit of correction: a re-delivered file holds
-    the complete entries of the editions it covers. Spark's dynamic partition overwrite
-    replaces exactly those edition partitions and leaves every other edition untouched, so
-    merging the same file again gives the same table.
+    An entry is one athlete in one event of one edition; all its stored rows give way to the
+    distinct rows delivered. With ``whole_editions`` the file holds complete editions, and stored
+    entries that it lacks go too. Only partitions of delivered editions are rewritten, from a
+    copy in a new folder on shared storage, since a table can't be overwritten while it is read.
+    Merging the same file again gives the same table.
     """
-    (redelivered.select(*schemas.ATHLETE_EVENTS.fieldNames())
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("games").parquet(table_dir))
-    return read_entries(redelivered.sparkSession, table_dir)
+    spark = redelivered.sparkSession
+    rows = redelivered.select(*schemas.ATHLETE_EVENTS.fieldNames()).distinct()
+    if not whole_editions:
+        stored = read_entries(spark, table_dir).join(rows.select("games").distinct(), "games", "left_semi")
+        rows = stored.join(rows.select(*ENTRY), ENTRY, "left_anti").select(*rows.columns).unionByName(rows)
+    merged = run_folder(spark, "merged_entries")
+    rows.write.parquet(merged)
+    (spark.read.schema(schemas.ATHLETE_EVENTS).parquet(merged).write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic").partitionBy("games").parquet(table_dir))
+    return read_entries(spark, table_dir)
+
+
+def athlete_events_merge_redelivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the delivered entries and merges the second delivery into them."""
+    table_dir = run_folder(spark, "athlete_events_merge_redelivery") + "/entries"
+    store_entries(Tables(spark, data_dir).athlete_events, table_dir)
+    second = spark.read.schema(schemas.ATHLETE_EVENTS).parquet(f"{data_dir}/athlete_events_redelivery.parquet")
+    return merge_redelivery(second, table_dir)

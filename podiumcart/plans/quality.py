@@ -36,7 +36,7 @@ def athlete_events_quality_report(ae: DataFrame, nr: DataFrame) -> DataFrame:
     counts = checked.agg(
         _fails(F.col("sex").isin(*SEX_VALUES)).alias("sex"),
         _fails(F.col("medal").isin(*MEDAL_VALUES)).alias("medal"),
-        _fails((F.col("age") == "NA") | F.col("age").rlike("^[0-9]+$")).alias("age"),
+        _fails((F.col("age") == "NA") | F.col("age").rlike(r"^[0-9]+\z")).alias("age"),
         _fails(F.col("games").eqNullSafe(expected_games)).alias("games"),
         _fails(F.col("__listed")).alias("noc_unlisted"),
     )

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -64,6 +64,8 @@ def keep_current(stream: DataFrame, table: KeyedTable, checkpoint_dir: str, outp
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = table.latest_version()
         if latest is not None and batch_id <= latest:
+            # Read to the end even so: the state of a batch is saved only when its rows are consumed.
+            batch.write.format("noop").mode("overwrite").save()
             return
         batch = batch.persist()
         try:
@@ -200,10 +202,14 @@ def medal_table_stream(spark: SparkSession, source_dir: str, noc_regions: DataFr
 # A purchase is on time when it reaches the feed before midnight UTC starting the fourth day
 # after its purchase day, i.e. at most three days after that day ends.
 ON_TIME_DAYS = 4
-POSITION_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 ON_TIME_SCHEMA = StructType([schemas.PURCHASES["created_date"], _long("purchases"), _long("late_dropped")])
 
 
+def _deadline(day: str) -> Column:
+    """The end of a day's lateness limit in microseconds since 1970 UTC, whatever the session's time zone."""
+    return (F.unix_date(F.col(day)).cast("bigint") + ON_TIME_DAYS) * 86_400_000_000
+
+
 def daily_purchases_on_time(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                             file_glob: str | None = None, max_files: int | None = None,
                             trigger: str | None = None):
@@ -217,15 +223,14 @@ def daily_purchases_on_time(spark: SparkSession, source_dir: str, table_dir: str
     purchase day.
     """
     feed = _purchase_feed(spark, source_dir, file_glob, max_files).where(F.col("created_date").isNotNull())
-    deadline = F.date_add(F.col("created_date"), ON_TIME_DAYS).cast("timestamp")
-    on_time = F.col("recorded_at") < deadline
+    on_time = F.unix_micros("recorded_at") < _deadline("created_date")
     per_day = feed.groupBy("created_date").agg(count_where(on_time).alias("purchases"),
                                                count_where(~on_time | on_time.isNull()).alias("late_dropped"),
-                                               F.max("recorded_at").alias("__last_seen"))
+                                               F.max(F.unix_micros("recorded_at")).alias("__last_seen"))
 
     def position(batch: DataFrame, previous: dict) -> dict:
-        seen = batch.agg(F.date_format(F.max("__last_seen"), POSITION_FORMAT).alias("p")).first()["p"]
-        known = [p for p in (seen, previous.get("feed_position")) if p]
+        seen = batch.agg(F.max("__last_seen").alias("p")).first()["p"]
+        known = [p for p in (seen, previous.get("feed_position")) if p is not None]
         return {"feed_position": max(known)} if known else {}
 
     table = KeyedTable(spark, table_dir, ["created_date"], ON_TIME_SCHEMA)
@@ -239,12 +244,16 @@ def days_past_limit(spark: SparkSession, table_dir: str) -> DataFrame:
     reached = table.latest_meta().get("feed_position")
     if reached is None:
         return table.read().limit(0)
-    limit = F.date_add(F.col("created_date"), ON_TIME_DAYS).cast("timestamp")
-    return table.read().where(limit <= F.to_timestamp(F.lit(reached), POSITION_FORMAT))
+    return table.read().where(_deadline("created_date") <= F.lit(reached))
 
 
 # Jobs over a data folder: the delivered table is read as the feed, lookups as fixed tables;
 # the result table and checkpoint go to a new folder under the session's checkpoint root.
+def _feed_path(data_dir: str, table: str) -> str:
+    """A pattern that a stream reads whether the table is one file or a folder of files."""
+    return f"{data_dir}/{table}.parque[t]"
+
+
 def _run(spark: SparkSession, name: str) -> tuple[str, str]:
     root = run_folder(spark, name)
     return f"{root}/table", f"{root}/checkpoint"
@@ -252,45 +261,40 @@ def _run(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def customer_spend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _run(spark, "customer_spend_stream")
-    return customer_spend_stream(spark, data_dir, Tables(spark, data_dir).products, table, ckpt,
-                                 file_glob="purchases.parquet")
+    return customer_spend_stream(spark, _feed_path(data_dir, "purchases"), Tables(spark, data_dir).products, table, ckpt)
 
 
 def product_popularity_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _run(spark, "product_popularity_stream")
-    return product_popularity_stream(spark, data_dir, table, ckpt, file_glob="purchases.parquet")
+    return product_popularity_stream(spark, _feed_path(data_dir, "purchases"), table, ckpt)
 
 
 def customer_visit_days_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _run(spark, "customer_visit_days_stream")
-    return customer_visit_days_stream(spark, data_dir, table, ckpt, file_glob="purchases.parquet")
+    return customer_visit_days_stream(spark, _feed_path(data_dir, "purchases"), table, ckpt)
 
 
 def customer_points_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _run(spark, "customer_points_stream")
-    return customer_points_stream(spark, data_dir, Tables(spark, data_dir).products, table, ckpt,
-                                  file_glob="purchases.parquet")
+    return customer_points_stream(spark, _feed_path(data_dir, "purchases"), Tables(spark, data_dir).products, table, ckpt)
 
 
 def first_year_points_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     table, ckpt = _run(spark, "first_year_points_stream")
-    return first_year_points_stream(spark, data_dir, t.products, t.gold_members, table, ckpt,
-                                    file_glob="purchases.parquet")
+    return first_year_points_stream(spark, _feed_path(data_dir, "purchases"), t.products, t.gold_members, table, ckpt)
 
 
 def first_purchase_as_member_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _run(spark, "first_purchase_as_member_stream")
-    return first_purchase_as_member_stream(spark, data_dir, Tables(spark, data_dir).gold_members, table, ckpt,
-                                           file_glob="purchases.parquet")
+    return first_purchase_as_member_stream(spark, _feed_path(data_dir, "purchases"), Tables(spark, data_dir).gold_members, table, ckpt)
 
 
 def medal_table_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _run(spark, "medal_table_stream")
-    return medal_table_stream(spark, data_dir, Tables(spark, data_dir).noc_regions, table, ckpt,
-                              file_glob="athlete_events.parquet")
+    return medal_table_stream(spark, _feed_path(data_dir, "athlete_events"), Tables(spark, data_dir).noc_regions, table, ckpt)
 
 
 def daily_purchases_on_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _run(spark, "daily_purchases_on_time")
-    return daily_purchases_on_time(spark, data_dir, table, ckpt, file_glob="purchases.parquet")
+    return daily_purchases_on_time(spark, _feed_path(data_dir, "purchases"), table, ckpt)

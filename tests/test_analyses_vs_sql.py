@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from podiumcart.plans import commerce, games, quality, expected_sql, expected_sql_names
+from podiumcart.plans import commerce, games, incremental, quality, expected_sql, expected_sql_names
 from podiumcart.sources import ingest
 from podiumcart.streaming import feeds
 from tests.compare import assert_same_bag
@@ -19,7 +19,7 @@ FOLDERS = ("sf0.001", "odd")
 
 
 def job_of(name: str):
-    for module in (games, commerce, quality, ingest, feeds):
+    for module in (games, commerce, quality, ingest, feeds, incremental):
         fn = getattr(module, f"{name}_job", None)
         if fn is not None:
             return fn

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from podiumcart.streaming import feeds
 from podiumcart.plans import commerce, games, incremental, quality, expected_sql, reports
 from podiumcart.sources import ingest
 from podiumcart.sources.tables import Tables
@@ -76,12 +77,38 @@ def test_redelivery_replaces_only_its_editions(odd, scratch_dir):
     table = os.path.join(scratch_dir, "entries")
     incremental.store_entries(odd.athlete_events, table)
     fixed = odd.athlete_events.where(F.col("year") == 2016).distinct()
-    merged = bag(incremental.merge_redelivery(fixed, table))
-    again = bag(incremental.merge_redelivery(fixed, table))
+    merged = bag(incremental.merge_redelivery(fixed, table, whole_editions=True))
+    again = bag(incremental.merge_redelivery(fixed, table, whole_editions=True))
     expected = odd.athlete_events.where(F.col("year") != 2016).unionByName(fixed)
     assert merged == bag(expected) == again
 
 
+def test_one_corrected_row_changes_only_its_entry(odd, scratch_dir):
+    table = os.path.join(scratch_dir, "corrected")
+    incremental.store_entries(odd.athlete_events, table)
+    one = odd.athlete_events.orderBy("id", "games", "event").limit(1).withColumn("medal", F.lit("Gold"))
+    row = one.first()
+    merged = bag(incremental.merge_redelivery(one, table))
+    same = (F.col("id") == row.id) & (F.col("games") == row.games) & (F.col("event") == row.event)
+    assert merged == bag(odd.athlete_events.where(~same).unionByName(one))
+
+
+def test_stream_reads_a_table_that_is_a_folder(spark, odd, scratch_dir):
+    folder = os.path.join(scratch_dir, "delivery")
+    odd.purchases.repartition(3).write.parquet(os.path.join(folder, "purchases.parquet"))
+    assert bag(feeds.product_popularity_stream_job(spark, folder)) == bag(commerce.product_popularity(odd.purchases))
+
+
+def test_late_rows_do_not_depend_on_the_time_zone(spark, odd):
+    here = bag(commerce.late_arrivals_by_product(odd.purchases))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert bag(commerce.late_arrivals_by_product(odd.purchases)) == here
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_commerce_load_is_repeatable(spark, data_root, scratch_dir):
     data_dir = os.path.join(data_root, "odd")
     ingest.ensure_database(spark, "load_test", os.path.join(scratch_dir, "load_test.db"))

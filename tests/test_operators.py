@@ -141,3 +141,8 @@ def test_heavy_hitters_with_one_dominant_item(spark):
     df = spark.createDataFrame([(i,) for i in items], "p int")
     got = dict(tuple(r) for r in heavy_hitters(df, "p", "n", min_share=0.01).collect())
     assert got == {0: 3000, 1: 300}
+
+
+def test_heavy_hitters_finds_more_than_a_thousand_items(spark):
+    df = spark.range(6000).selectExpr("id % 1500 as p")
+    assert heavy_hitters(df, "p", "n", min_share=0.0005).count() == 1500
