@@ -32,6 +32,15 @@ def _sales(purchases: DataFrame) -> DataFrame:
     return purchases.select("userid", "created_date", "product_id")
 
 
+def _spend_by_day(purchases: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """Purchases and their prices per customer and day, before any join on the customer.
+
+    One customer adds at most a row a day to such a join, however much they bought.
+    """
+    priced = _sales(purchases).join(products.select("product_id", "price"), "product_id", how)
+    return priced.groupBy("userid", "created_date").agg(F.count("product_id").alias("bought"), F.sum("price").alias("spend"))
+
+
 # 1
 def customer_spend(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Sum of prices per customer over purchases of listed products; null if all prices are null."""
@@ -98,13 +107,19 @@ def product_purchases_by_customer(purchases: DataFrame, product_id: int = 420001
                      .groupBy("userid").agg(F.count(F.lit(1)).alias("count_purchase")))
 
 
+# The buyers of one product are joined in so many groups, as the most bought one has very many.
+BUYER_GROUPS = 256
+
+
 def top_product_buyer_counts(purchases: DataFrame) -> DataFrame:
     """Purchases of the most bought product(s) per customer who bought them."""
     counts = (purchases.where(F.col("product_id").isNotNull())
                        .groupBy("product_id").agg(F.count(F.lit(1)).alias("__n")))
-    top = rows_at_extreme(counts, [], "__n", largest=True).select("product_id")
-    bought = purchases.join(top, "product_id", "left_semi")
-    return bought.groupBy("product_id", "userid").agg(F.count(F.lit(1)).alias("count_purchase"))
+    top = (rows_at_extreme(counts, [], "__n", largest=True)
+           .select("product_id", F.explode(F.sequence(F.lit(0), F.lit(BUYER_GROUPS - 1))).alias("__group")))
+    bought = (purchases.groupBy("product_id", "userid").agg(F.count(F.lit(1)).alias("count_purchase"))
+                       .withColumn("__group", F.pmod(F.xxhash64("userid"), F.lit(BUYER_GROUPS)).cast("int")))
+    return bought.join(top, ["product_id", "__group"], "left_semi").drop("__group")
 
 
 # 5a
@@ -153,11 +168,10 @@ def spend_before_membership(purchases: DataFrame, products: DataFrame, gold_memb
 
     Unlisted products count but add no price.
     """
-    before = range_join(gold_members.select("userid", "gold_signup_date"), _sales(purchases), "userid",
-                        "gold_signup_date", "created_date", direction="backward", inclusive=False)
-    priced = before.join(products.select("product_id", "price"), "product_id", "left")
-    return priced.groupBy("userid").agg(F.count("product_id").alias("total_products"),
-                                        F.sum("price").cast("bigint").alias("total_price"))
+    before = range_join(gold_members.select("userid", "gold_signup_date"), _spend_by_day(purchases, products, "left"),
+                        "userid", "gold_signup_date", "created_date", direction="backward", inclusive=False)
+    return before.groupBy("userid").agg(F.sum("bought").alias("total_products"),
+                                        F.sum("spend").cast("bigint").alias("total_price"))
 
 
 def _product_points(products: DataFrame, rules: Mapping[str, tuple[int, int]]) -> DataFrame:
@@ -190,9 +204,8 @@ def first_year_points(purchases: DataFrame, products: DataFrame, gold_members: D
     """
     periods = (gold_members.select("userid", "gold_signup_date")
                            .withColumn("__end", add_years("gold_signup_date", years)))
-    inside = interval_join(periods, _sales(purchases), "userid", "gold_signup_date", "__end", "created_date")
-    priced = inside.join(products.select("product_id", "price"), "product_id", "inner")
-    spend = priced.groupBy("userid").agg(F.sum("price").alias("__spend"))
+    inside = interval_join(periods, _spend_by_day(purchases, products), "userid", "gold_signup_date", "__end", "created_date")
+    spend = inside.groupBy("userid").agg(F.sum("spend").alias("__spend"))
     return spend.select("userid", whole_units("__spend", unit, points).alias("points"))
 
 
@@ -207,14 +220,14 @@ def first_year_points_leader(purchases: DataFrame, products: DataFrame, gold_mem
 def member_transaction_rank(purchases: DataFrame, gold_members: DataFrame) -> DataFrame:
     """Every purchase with its membership; purchases during membership numbered newest first.
 
-    Purchases before joining, with null dates, or by non-members get a null rank. Numbering
-    runs on one row per (customer, day, membership) with a multiplicity, so a customer with
-    a huge purchase history is not sorted inside a single task.
+    Purchases before joining, with null dates, or by non-members get a null rank. Purchases are
+    counted per customer and day before the join, and expanded again after numbering, so a
+    customer with a huge purchase history is never joined or sorted inside a single task.
     """
-    pairs = (purchases.select("userid", F.col("created_date").alias("order_date"))
-                      .join(gold_members.select("userid", "gold_signup_date"), "userid", "left"))
+    days = purchases.groupBy("userid", F.col("created_date").alias("order_date")).agg(F.count(F.lit(1)).alias("__copies"))
+    pairs = days.join(gold_members.select("userid", "gold_signup_date"), "userid", "left")
     during = F.col("order_date") >= F.col("gold_signup_date")
-    return number_rows(pairs, ["userid"], "order_date", "tran_rank", descending=True, where=during)
+    return number_rows(pairs, ["userid"], "order_date", "tran_rank", descending=True, where=during, copies="__copies")
 
 
 # The commerce questions in their published order, each with default parameters, and the
@@ -363,14 +376,13 @@ def member_spend_around_signup(purchases: DataFrame, products: DataFrame, gold_m
     periods = (gold_members.select("userid", "gold_signup_date")
                            .withColumn("__from", add_years("gold_signup_date", -years))
                            .withColumn("__to", add_years("gold_signup_date", years)))
-    window = interval_join(periods, _sales(purchases), "userid", "__from", "__to", "created_date")
-    priced = window.join(products.select("product_id", "price"), "product_id", "inner")
+    window = interval_join(periods, _spend_by_day(purchases, products), "userid", "__from", "__to", "created_date")
     before = F.col("created_date") < F.col("gold_signup_date")
-    return priced.groupBy("userid").agg(
-        F.count_if(before).cast("bigint").alias("purchases_before"),
-        F.sum(F.when(before, F.col("price"))).cast("bigint").alias("spend_before"),
-        F.count_if(~before).cast("bigint").alias("purchases_after"),
-        F.sum(F.when(~before, F.col("price"))).cast("bigint").alias("spend_after"))
+    return window.groupBy("userid").agg(
+        F.sum(F.when(before, F.col("bought")).otherwise(0)).alias("purchases_before"),
+        F.sum(F.when(before, F.col("spend"))).cast("bigint").alias("spend_before"),
+        F.sum(F.when(before, 0).otherwise(F.col("bought"))).alias("purchases_after"),
+        F.sum(F.when(~before, F.col("spend"))).cast("bigint").alias("spend_after"))
 
 
 # A purchase arrives late when it reaches the feed on or after midnight UTC starting the fourth
@@ -458,14 +470,12 @@ def cohort_spend_by_signup_year(app_users: DataFrame, purchases: DataFrame, prod
     """
     accounts = app_users.select("userid", "signup_date", F.year("signup_date").alias("signup_year"))
     sizes = accounts.groupBy("signup_year").agg(F.count(F.lit(1)).alias("cohort_size"))
-    priced = (purchases.where(F.col("created_date").isNotNull()).select("userid", "created_date", "product_id")
-                       .join(products.select("product_id", "price"), "product_id", "inner"))
-    paired = accounts.join(priced, "userid", "inner")
+    paired = accounts.join(_spend_by_day(purchases.where(F.col("created_date").isNotNull()), products), "userid", "inner")
     whole = F.year("created_date") - F.year("signup_date")
     elapsed = F.when(F.add_months("signup_date", whole * 12) <= F.col("created_date"), whole).otherwise(whole - 1)
     inside = paired.withColumn("year_after", (elapsed + 1).cast("int")).where(F.col("year_after").between(1, years))
     spend = inside.groupBy("signup_year", "year_after").agg(
-        F.count_distinct("userid").alias("customers"), F.sum("price").cast("bigint").alias("spend"))
+        F.count_distinct("userid").alias("customers"), F.sum("spend").cast("bigint").alias("spend"))
     return (spend.join(sizes, "signup_year", "inner")
                  .select("signup_year", "year_after", "customers", "spend", "cohort_size")
                  .orderBy("signup_year", "year_after"))

@@ -430,12 +430,13 @@ def athlete_medals_by_id(ae: DataFrame, nr: DataFrame) -> DataFrame:
     """Medal rows per athlete id, name and region, so namesakes with different ids stay apart.
 
     Unlisted codes keep their rows under a null region; an athlete who competed for several
-    regions has a row per region. Ordered by total, then gold, descending.
+    regions has a row per region. Ordered by total, then gold, descending. The id, name and region
+    follow in the order, since equal totals are so many that one task would sort most rows.
     """
     medals = _medal_rows(ae).select("id", "name", "noc", "medal").join(nr.select("noc", "region"), "noc", "left")
     counts = tally(medals, ["id", "name", "region"], {**_colour_measures(), "total_medals": F.lit(True)})
     return (counts.withColumnRenamed("region", "nation")
-                  .orderBy(F.col("total_medals").desc(), F.col("gold_medals").desc()))
+                  .orderBy(F.col("total_medals").desc(), F.col("gold_medals").desc(), "id", "name", "nation"))
 
 
 def medal_share_by_games(ae: DataFrame, nr: DataFrame) -> DataFrame:
