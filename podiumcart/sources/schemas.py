@@ -35,12 +35,16 @@ ATHLETE_EVENTS = _struct(
 
 NOC_REGIONS = _struct(("noc", S), ("region", S), ("notes", S))
 
+HOST_CITIES = _struct(("city", S), ("region", S))
+
 PRODUCTS = _struct(
     ("product_id", T.LongType()),
     ("product_name", S),
     ("price", T.IntegerType()),
 )
 
+PRODUCT_PRICES = _struct(("product_id", T.LongType()), ("price", T.IntegerType()), ("valid_from", T.DateType()))
+
 APP_USERS = _struct(("userid", T.LongType()), ("signup_date", T.DateType()))
 
 GOLD_MEMBERS = _struct(("userid", T.LongType()), ("gold_signup_date", T.DateType()))
@@ -55,7 +59,9 @@ PURCHASES = _struct(
 DELIVERED = {
     "athlete_events": ATHLETE_EVENTS,
     "noc_regions": NOC_REGIONS,
+    "host_cities": HOST_CITIES,
     "products": PRODUCTS,
+    "product_prices": PRODUCT_PRICES,
     "app_users": APP_USERS,
     "gold_members": GOLD_MEMBERS,
     "purchases": PURCHASES,

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy handles on the six delivered tables of one data folder."""
+    """Lazy handles on the delivered tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -42,6 +42,14 @@ class Tables:
     def noc_regions(self) -> DataFrame:
         return self._read("noc_regions")
 
+    @cached_property
+    def host_cities(self) -> DataFrame:
+        return self._read("host_cities")
+
+    @cached_property
+    def product_prices(self) -> DataFrame:
+        return self._read("product_prices")
+
     @cached_property
     def products(self) -> DataFrame:
         return self._read("products")

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("athlete_events", "athlete_events_redelivery", "noc_regions", "products", "app_users", "gold_members", "purchases")
+TABLES = ("athlete_events", "athlete_events_redelivery", "noc_regions", "host_cities", "products", "product_prices", "app_users",
+          "gold_members", "purchases")
 
 
 def duckdb_rows(data_dir: str, sql: str, tables=TABLES) -> tuple[list[str], list[tuple]]:
