@@ -1,4 +1,4 @@
-"""Small hand-checked inputs. All rows are invented for the tests."""
+"""Small hand-checked inputs."""
 
 from __future__ import annotations
 
