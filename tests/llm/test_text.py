@@ -108,6 +108,17 @@ def test_repeated_passages_are_cut_once(spark):
     assert left == texts | {2: texts[2][:span.start] + texts[2][span.end:]}
 
 
+def test_passages_within_sentences_are_found(spark):
+    # Made-up words: the same 30 in a row lie inside one long sentence each, and 24 in a row are too few.
+    def run(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+    texts = {1: f"{run('a', 9)} {run('same', 30)} {run('b', 9)}", 2: f"{run('é', 7)}\n{run('Same', 30)}  {run('d', 5)}.",
+             3: f"{run('e', 9)} {run('same', 24)} {run('f', 9)}", 4: " ".join(["again"] * 60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (texts[r.doc_id][r.start:r.end], r.words) for r in repeated_text.repeated_passages(docs).collect()}
+    assert found == {2: (run("Same", 30), 30), 4: (" ".join(["again"] * 35), 35)}
+
+
 def test_targets_and_flow():
     assert mixing.targets([10, 100, 100], [5, 2, 1]) == [30.0, 120.0, 60.0]
     members = {"a": ["a"], "b": ["b"], "ab": ["a", "b"]}
