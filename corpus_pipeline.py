@@ -16,6 +16,10 @@ from podiumcart.llm import mixing, near_copies, pieces, repeated_text, repetitio
 from podiumcart.session import run_folder
 
 
+#: Documents whose shingle sets are at least this alike, in percent, are near copies.
+SIMILAR_PERCENT = 80
+
+
 def varied(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
     return repetition.keep_varied(docs)
@@ -23,7 +27,7 @@ def varied(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    return near_copies.keep_one_of_each(docs)
+    return near_copies.keep_one_of_each(docs, SIMILAR_PERCENT)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

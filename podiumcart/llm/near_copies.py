@@ -2,11 +2,9 @@
 
 1. Every text gets its set of distinct shingles (whole text, lower case A-Z), a digest of the set and
    a MinHash signature of SLOTS values of BITS bits. Texts with equal sets become one class.
-2. A signature is cut into chunks of five slots. Two signatures that differ in fewer than two slots a
-   chunk on average agree on four slots of some chunk, so each class is filed under all choices of
-   four slots of a chunk. This finds every pair that differs in at most MAX_APART slots. For a pair
-   with a Jaccard similarity of 0.85 a larger distance has a probability of about 1 in 10,000, and for
-   one of 0.9 of under 1 in a million.
+2. Half of a signature is cut into chunks of five slots, and each class is filed under all choices of four
+   slots of a chunk. A pair with a Jaccard similarity of 0.8 agrees on none of them with a probability of
+   about 1 in 40,000, and differs in more than MAX_APART slots with one of about 1 in 11,000.
 3. Classes filed together are compared with one of them at a time. They form families that hold
    every pair within MAX_APART slots of each other.
 4. Within families, links are confirmed on the full sets. Components of the confirmed links are groups.
@@ -31,9 +29,9 @@ from podiumcart.session import checkpoint_root
 SHINGLE = 5
 SIMILAR_PERCENT = 85
 CHUNKS, CHUNK = 8, 5
-SLOTS = CHUNKS * CHUNK
+SLOTS = 2 * CHUNKS * CHUNK
 BITS = 14
-MAX_APART = 2 * CHUNKS - 1
+MAX_APART = 30
 #: Families with more shingles than this are compared in pairs of blocks.
 BLOCK_SHINGLES = 2_000_000
 
@@ -99,15 +97,16 @@ def sketch(docs: DataFrame) -> DataFrame:
         draw, "doc_id long, n_shingles long, one long, two long, signature binary")
 
 
-def signed_rows(column: pa.Array) -> np.ndarray:
+def signed_rows(column: pa.Array, kind: type = np.uint16) -> np.ndarray:
     """Signatures of a binary column as rows."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, SLOTS)
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, SLOTS)
 
 
 def file_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each class once for every four slots of every chunk."""
+    """Each class once for every four slots of every chunk, with the low byte of each slot."""
     for batch in batches:
         slots = signed_rows(batch.column("signature")).astype(np.int64)
+        low = pa.array([row.tobytes() for row in slots.astype(np.uint8)], pa.binary())
         for chunk in range(CHUNKS):
             for left_out in range(CHUNK):
                 key = np.full(len(slots), chunk * CHUNK + left_out)
@@ -115,7 +114,7 @@ def file_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if k != left_out:
                         key = key << BITS | slots[:, chunk * CHUNK + k]
                 yield pa.RecordBatch.from_pydict({"key": key, "doc_id": batch.column("doc_id"),
-                                                  "signature": batch.column("signature")})
+                                                  "signature": low})
 
 
 def joined(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +149,7 @@ def near_in_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     twin[1:] = key[1:] == key[:-1]
     twin[:-1] |= twin[1:]
     order, key = order[twin], key[twin]
-    ids, slots = ids[order], signed_rows(table["signature"].take(pa.array(order)))
+    ids, slots = ids[order], signed_rows(table["signature"].take(pa.array(order)), np.uint8)
     del table, rows
     left, links = np.arange(len(key)), []
     while len(left):
@@ -165,7 +164,7 @@ def near_in_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_pydict({"a": smallest, "b": nodes})
 
 
-def confirmed(group: pa.Table) -> pa.Table:
+def confirmed(group: pa.Table, similar_percent: int) -> pa.Table:
     """Links between texts of one group that are similar on their full sets.
 
     A text is compared with all texts that no link has reached yet, so the links join whatever
@@ -177,7 +176,7 @@ def confirmed(group: pa.Table) -> pa.Table:
     start = np.cumsum(counts) - counts
     alone = np.add.reduceat(often[number] == 1, start) if len(hashes) else counts
     # Shingles found nowhere else bound the similarity with any other text.
-    left = np.flatnonzero(100 * (counts - alone) >= SIMILAR_PERCENT * counts)
+    left = np.flatnonzero(100 * (counts - alone) >= similar_percent * counts)
     links = []
     queue: list[int] = []
     flat = number[w.ragged(start[left], counts[left])]
@@ -193,7 +192,7 @@ def confirmed(group: pa.Table) -> pa.Table:
         size = counts[left]
         both = np.add.reduceat(here[flat], np.cumsum(size) - size, dtype=np.int64)
         here[own] = False
-        linked = 100 * both >= SIMILAR_PERCENT * (size + counts[i] - both)
+        linked = 100 * both >= similar_percent * (size + counts[i] - both)
         if linked.any():
             links += [(ids[i], ids[j]) for j in left[linked]]
             queue += left[linked].tolist()
@@ -202,9 +201,10 @@ def confirmed(group: pa.Table) -> pa.Table:
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
+    Links join documents with a Jaccard similarity of at least ``similar_percent``, which can be 80 or more.
     ``component_id`` is the smallest id that links reach; ``kept`` marks the document that has it.
     """
     checkpoint_root(docs.sparkSession)
@@ -225,7 +225,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("doc_id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     links = (docs.select("doc_id", "text").join(placed, "doc_id").groupBy("component", "low", "high")
-             .applyInArrow(confirmed, "a long, b long"))
+             .applyInArrow(lambda group: confirmed(group, similar_percent), "a long, b long"))
     groups = components(links).select(F.col("node").alias("first_id"), "component")
 
     named = classes.join(groups, "first_id", "left").select(
@@ -235,9 +235,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The documents without the near copies of a document with a smaller id, with all their columns."""
-    return docs.join(near_copies(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(near_copies(docs, similar_percent).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

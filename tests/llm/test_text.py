@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from podiumcart.llm import (language_model, mixing, near_copies, neighbours, pieces, quality, repeated_text, repetition,
                             token_counts, toxicity)
 from podiumcart.llm.components import components
@@ -92,6 +93,14 @@ def test_near_copies_equal_all_pairs(docs):
     assert len(set(group.values())) < len(group)
 
 
+def test_corpus_drops_copies_from_four_fifths_on(spark):
+    text = [f"w{i}" for i in range(100)]
+    edited = [f"new{i}" if i in (30, 60) else word for i, word in enumerate(text)]  # 86 of 106 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(edited))], "doc_id long, text string")
+    assert near_copies.keep_one_of_each(docs).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.without_copies(spark, docs, "").collect()] == [1]
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(1, 40).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(90, 80)], "a long, b long"))
     assert {(r.node, r.component) for r in components(links).collect()} == {(i, 1) for i in range(1, 41)} | {(80, 80), (90, 80)}
