@@ -236,8 +236,12 @@ def near_copies(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> Data
 
 
 def keep_one_of_each(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """The documents without the near copies of a document with a smaller id, with all their columns."""
-    return docs.join(near_copies(docs, similar_percent).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents without the near copies of a document with a smaller id, with all their columns.
+
+    Of rows with the same id and text one stays.
+    """
+    copies = near_copies(docs, similar_percent).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

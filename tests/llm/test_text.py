@@ -144,6 +144,18 @@ def test_mix_comes_near_its_targets(docs):
         assert all(r.taken <= 3 * r.size for r in own)
 
 
+def test_corpus_mix_takes_rows_of_one_id_or_none_as_often_as_planned(spark):
+    rows = [(1, "one two three", "a")] * 3 + [(None, "four five", "a"), (2, "six " * 40, "b"), (3, "seven " * 40, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = Counter()
+    for r in mixing.mix_by_source(docs).collect():
+        planned[r.doc_id] += r.taken // r.size
+    assert planned[1] > 3 and planned[None] > 0
+    assert Counter(r.doc_id for r in corpus_pipeline.mixed(spark, docs, "").collect()) == +planned
+    once = near_copies.keep_one_of_each(docs).collect()
+    assert Counter(r.doc_id for r in once) == {1: 1, None: 1, 2: 1, 3: 1}
+
+
 def test_language_model_counts_and_beats_unigrams(docs):
     rows = language_model.language_model(docs, F.col("doc_id") % 2 == 0).collect()
     texts = texts_of(docs)
