@@ -83,12 +83,8 @@ class Words:
         return out.astype(np.int64) if weights is None or weights.dtype.kind in "biu" else out
 
 
-def scan(texts: pa.Array, lower: bool = False) -> Words:
-    """Finds and hashes all words; ``lower`` turns A-Z into a-z first."""
-    data, offsets = flat_bytes(texts)
-    if lower:
-        data = LOWER[data]
-    solid = ~IS_SPACE[data[:-8]]
+def runs(solid: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and number of text of the longest runs of marked bytes; no run crosses the end of a text."""
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
@@ -96,7 +92,15 @@ def scan(texts: pa.Array, lower: bool = False) -> Words:
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
     first[heads], last[tails] = solid[heads], solid[tails]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
+    return start, end, np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(start, offsets)))
+
+
+def scan(texts: pa.Array, lower: bool = False) -> Words:
+    """Finds and hashes all words; ``lower`` turns A-Z into a-z first."""
+    data, offsets = flat_bytes(texts)
+    if lower:
+        data = LOWER[data]
+    start, end, text = runs(~IS_SPACE[data[:-8]], offsets)
     return Words(data, offsets, start, end, text, hash_spans(data, start, end))
 
 
