@@ -195,6 +195,14 @@ def top_points_product(purchases: DataFrame, products: DataFrame,
     return totals.orderBy(F.col("total_points").desc_nulls_last(), F.col("product_id").asc()).limit(1)
 
 
+def first_year_spend(purchases: DataFrame, products: DataFrame, gold_members: DataFrame, years: int = 1) -> DataFrame:
+    """Spend per member from joining through the anniversary, both included."""
+    periods = (gold_members.select("userid", "gold_signup_date")
+                           .withColumn("__end", add_years("gold_signup_date", years)))
+    inside = interval_join(periods, _spend_by_day(purchases, products), "userid", "gold_signup_date", "__end", "created_date")
+    return inside.groupBy("userid").agg(F.sum("spend").alias("spend"))
+
+
 # 10
 def first_year_points(purchases: DataFrame, products: DataFrame, gold_members: DataFrame,
                       years: int = 1, unit: int = 10, points: int = 5) -> DataFrame:
@@ -202,11 +210,8 @@ def first_year_points(purchases: DataFrame, products: DataFrame, gold_members: D
 
     Spend is summed first and converted once: ``points`` per whole ``unit``.
     """
-    periods = (gold_members.select("userid", "gold_signup_date")
-                           .withColumn("__end", add_years("gold_signup_date", years)))
-    inside = interval_join(periods, _spend_by_day(purchases, products), "userid", "gold_signup_date", "__end", "created_date")
-    spend = inside.groupBy("userid").agg(F.sum("spend").alias("__spend"))
-    return spend.select("userid", whole_units("__spend", unit, points).alias("points"))
+    spend = first_year_spend(purchases, products, gold_members, years)
+    return spend.select("userid", whole_units("spend", unit, points).alias("points"))
 
 
 def first_year_points_leader(purchases: DataFrame, products: DataFrame, gold_members: DataFrame,

@@ -8,52 +8,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from podiumcart.plans.commerce import customer_spend
 from podiumcart.session import run_folder
 from podiumcart.sources import schemas
 from podiumcart.sources.tables import Tables
-from podiumcart.streaming.keyed_table import KeyedTable
 
-SPEND_SCHEMA = StructType([StructField("userid", LongType(), True), StructField("total_amount", LongType(), True)])
-
-
-def fold_totals(stored: DataFrame, delta: DataFrame, key: str, value: str) -> DataFrame:
-    """New totals for the keys in ``delta``: stored plus delta, null only when both are null."""
-    joined = delta.alias("d").join(stored.alias("s"), F.col(f"d.{key}").eqNullSafe(F.col(f"s.{key}")), "left")
-    s, d = F.col(f"s.{value}"), F.col(f"d.{value}")
-    total = F.when(s.isNull() & d.isNull(), F.lit(None)).otherwise(F.coalesce(s, F.lit(0)) + F.coalesce(d, F.lit(0)))
-    return joined.select(F.col(f"d.{key}").alias(key), total.cast("bigint").alias(value))
+STORED_SPEND = "userid long, total_amount long, taken_upto long, bucket int"
+BUCKETS = 64
 
 
 def customer_spend_incremental_merge(purchases: DataFrame, products: DataFrame, table_dir: str,
                                      upto: int | None = None) -> DataFrame:
     """One run: folds purchases not yet taken into the stored spend-per-customer table.
 
-    A run takes the rows whose ``recorded_at`` is after the position committed by the previous
-    run and at or before ``upto`` (default: the latest row present). Positions are microseconds since 1970 UTC. Their totals are added
-    to the stored ones and written as a new table version; the new position is committed in
-    the same marker, so a run that stops part way commits neither and its rerun takes the
-    same rows again. Returns the stored table after the run.
+    Customers are dealt over BUCKETS partitions, and each partition holds how far its purchases have been
+    taken, in microseconds since 1970 UTC. A run adds to every partition the rows recorded after that and at or before
+    ``upto`` (default: the latest row present), and replaces totals and position together. After
+    a stop some partitions are ahead of others or missing; the rerun takes for each just what it lacks.
+    Returns the stored table after the run.
     """
     spark = purchases.sparkSession
-    table = KeyedTable(spark, table_dir, ["userid"], SPEND_SCHEMA)
-    taken = table.latest_meta().get("taken_upto")
-    rows = purchases
-    if taken is not None:
-        rows = rows.where(F.unix_micros("recorded_at") > taken)
-    if upto is not None:
-        rows = rows.where(F.unix_micros("recorded_at") <= upto)
-    position = rows.agg(F.max(F.unix_micros("recorded_at")).alias("p")).first()["p"]
-    if position is None:
-        return table.read()
-    delta = customer_spend(rows.where(F.unix_micros("recorded_at") <= position),
-                           products)
-    changed = fold_totals(table.read(), delta, "userid", "total_amount")
-    latest = table.latest_version()
-    table.upsert(changed, 0 if latest is None else latest + 1, meta={"taken_upto": position})
-    return table.read()
+    spark.createDataFrame([], STORED_SPEND).write.mode("ignore").partitionBy("bucket").parquet(table_dir)
+    stored = spark.read.schema(STORED_SPEND).parquet(table_dir)
+    recorded = F.unix_micros("recorded_at")
+    taken = stored.groupBy("bucket").agg(F.max("taken_upto").alias("taken"))
+    positions = [r.taken for r in taken.collect()]
+    rows = purchases if upto is None else purchases.where(recorded <= upto)
+    if len(positions) == BUCKETS:  # no partition needs older rows
+        rows = rows.where(F.col("recorded_at") > F.timestamp_micros(F.lit(min(positions))))
+    position = rows.agg(F.max(recorded)).first()[0]
+    if position is not None:
+        bucket = F.pmod(F.xxhash64("userid"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        fresh = (rows.where(recorded <= position).select("*", bucket).join(F.broadcast(taken), "bucket", "left")
+                     .where(F.col("taken").isNull() | (recorded > F.col("taken"))))
+        totals = stored.select("userid", "total_amount").unionByName(customer_spend(fresh, products))
+        merged = run_folder(spark, "merged_spend")
+        (totals.groupBy("userid").agg(F.sum("total_amount").alias("total_amount"))
+               .select("*", F.lit(position).alias("taken_upto"), bucket).write.parquet(merged))
+        (spark.read.schema(STORED_SPEND).parquet(merged).repartition("bucket").write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir))
+    return spark.read.schema(STORED_SPEND).parquet(table_dir).select("userid", "total_amount")
 
 
 def feed_positions(purchases: DataFrame, runs: int) -> list[int]:

@@ -14,42 +14,3 @@ def _fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small text file, replacing any earlier one."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Removes a folder that the calling job created earlier in the same run.
-
-    Callers track what they wrote themselves; never pass a path from an argument, a setting
-    or the data.
-    """
-    fs, hpath = _fs(spark, path)
-    fs.delete(hpath, True)

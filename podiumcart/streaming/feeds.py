@@ -1,10 +1,15 @@
 """Structured Streaming jobs that keep analysis results current while a feed is read.
 
 Every job reads its feed with ``readStream`` (a folder of Parquet files, new files being new
-data), keeps running state in Spark's checkpointed state store where an aggregate suffices,
-and upserts each micro-batch's changed rows into a ``KeyedTable`` through ``foreachBatch``.
-Progress lives in the checkpoint folder and each table version is tied to its micro-batch id,
-so a restart after a stop neither loses nor double counts rows. No row is dropped for
+data) and keeps its result in a Parquet table. There are two ways:
+
+* Aggregates keep their running state in Spark's checkpointed state store. Every micro-batch hands over the
+  whole result, which replaces the table.
+* Where a join with members needs few rows per customer, every micro-batch stores what it adds to the result as a part
+  of its own beside the checkpoint, and the result is put together from all parts.
+
+A micro-batch that is repeated after a stop writes the same table and the same part again, so no row is lost or
+counted twice. A new checkpoint reads the feed from its start and replaces the table. No row is dropped for
 lateness unless the job's purpose is to measure lateness.
 
 Each job function takes the feed folder, the fixed lookup tables as DataFrames, and the folders
@@ -20,22 +25,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from podiumcart.functions.expressions import DEFAULT_POINT_RULES, add_years, count_where, points_for, same_text, \
-    whole_units
-from podiumcart.operators.aggregates import tally
+from podiumcart.functions.expressions import DEFAULT_POINT_RULES, count_where, whole_units
 from podiumcart.operators.ranking import rows_at_extreme
-from podiumcart.operators.temporal import interval_join, range_join
-from podiumcart.plans.games import COLOUR_COLUMNS
+from podiumcart.plans import commerce, games
 from podiumcart.session import run_folder
 from podiumcart.sources import schemas
 from podiumcart.sources.tables import Tables
-from podiumcart.streaming.keyed_table import KeyedTable
-
-
-def _long(name: str) -> StructField:
-    return StructField(name, LongType(), True)
 
 
 def read_feed(spark: SparkSession, source_dir: str, schema: StructType, file_glob: str | None = None,
@@ -49,41 +46,45 @@ def read_feed(spark: SparkSession, source_dir: str, schema: StructType, file_glo
     return reader.parquet(source_dir)
 
 
-def keep_current(stream: DataFrame, table: KeyedTable, checkpoint_dir: str, output_mode: str = "update",
-                 finish: Callable[[DataFrame], DataFrame] | None = None,
-                 merge: Callable[[DataFrame, KeyedTable], DataFrame] | None = None,
-                 meta: Callable[[DataFrame, dict], dict] | None = None,
-                 trigger: str | None = None) -> DataFrame | StreamingQuery:
-    """Upserts each micro-batch of ``stream`` into ``table``.
+def _purchase_feed(spark, source_dir, file_glob, max_files):
+    return read_feed(spark, source_dir, schemas.PURCHASES, file_glob, max_files)
 
-    ``finish`` maps the changed rows to table rows (e.g. points from a running sum);
-    ``merge`` instead computes the replacement rows from the batch and the stored table;
-    ``meta`` derives metadata committed with the version from the batch and the previous
-    metadata (e.g. how far the feed has been read).
-    """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = table.latest_version()
-        if latest is not None and batch_id <= latest:
-            # Read to the end even so: the state of a batch is saved only when its rows are consumed.
-            batch.write.format("noop").mode("overwrite").save()
-            return
-        batch = batch.persist()
-        try:
-            rows = merge(batch, table) if merge else (finish(batch) if finish else batch)
-            table.upsert(rows, batch_id, meta=meta(batch, table.latest_meta()) if meta else None)
-        finally:
-            batch.unpersist()
-
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-                    .option("checkpointLocation", checkpoint_dir))
+
+def run_batches(stream: DataFrame, store: Callable[[DataFrame, int], None], schema: StructType, table_dir: str, checkpoint_dir: str,
+                output_mode: str, trigger: str | None = None) -> DataFrame | StreamingQuery:
+    """Hands every micro-batch to ``store`` and returns the table that it keeps in ``table_dir``."""
+    spark = stream.sparkSession
+    # A feed without files has no micro-batch, and still has a table.
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(table_dir)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     if trigger:
         return writer.trigger(processingTime=trigger).start()
     writer.trigger(availableNow=True).start().awaitTermination()
-    return table.read()
+    return spark.read.schema(schema).parquet(table_dir)
 
 
-def _purchase_feed(spark, source_dir, file_glob, max_files):
-    return read_feed(spark, source_dir, schemas.PURCHASES, file_glob, max_files)
+def keep_totals(totals: DataFrame, table_dir: str, checkpoint_dir: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                trigger: str | None = None) -> DataFrame | StreamingQuery:
+    """Keeps the result of a streaming aggregate in a table; ``finish`` maps the aggregate's rows to the table's."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        finish(batch).write.mode("overwrite").parquet(table_dir)
+
+    return run_batches(totals, store, finish(totals).schema, table_dir, checkpoint_dir, "complete", trigger)
+
+
+def keep_parts(feed: DataFrame, reduce: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame],
+               table_dir: str, checkpoint_dir: str, trigger: str | None = None) -> DataFrame | StreamingQuery:
+    """Keeps what ``reduce`` makes of each micro-batch, and the table that ``combine`` makes of all these parts."""
+    parts = f"{checkpoint_dir.rstrip('/')}_parts"
+    schema = reduce(feed.sparkSession.createDataFrame([], feed.schema)).schema
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
+        combine(batch.sparkSession.read.schema(schema).parquet(parts).drop("batch")).write.mode("overwrite").parquet(table_dir)
+
+    result = combine(feed.sparkSession.createDataFrame([], schema)).schema
+    return run_batches(feed, store, result, table_dir, checkpoint_dir, "append", trigger)
 
 
 def customer_spend_stream(spark: SparkSession, source_dir: str, products: DataFrame, table_dir: str,
@@ -91,10 +92,7 @@ def customer_spend_stream(spark: SparkSession, source_dir: str, products: DataFr
                           trigger: str | None = None):
     """Total price per customer over purchases of listed products, kept current."""
     feed = _purchase_feed(spark, source_dir, file_glob, max_files)
-    totals = (feed.select("userid", "product_id").join(products.select("product_id", "price"), "product_id")
-                  .groupBy("userid").agg(F.sum("price").cast("bigint").alias("total_amount")))
-    schema = StructType([schemas.PURCHASES["userid"], _long("total_amount")])
-    return keep_current(totals, KeyedTable(spark, table_dir, ["userid"], schema), checkpoint_dir, trigger=trigger)
+    return keep_totals(commerce.customer_spend(feed, products), table_dir, checkpoint_dir, trigger=trigger)
 
 
 def product_popularity_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -102,9 +100,7 @@ def product_popularity_stream(spark: SparkSession, source_dir: str, table_dir: s
                               trigger: str | None = None):
     """Purchases per product id (null id counting 0), kept current."""
     feed = _purchase_feed(spark, source_dir, file_glob, max_files)
-    counts = feed.groupBy("product_id").agg(F.count("product_id").alias("sale_count"))
-    schema = StructType([schemas.PURCHASES["product_id"], _long("sale_count")])
-    return keep_current(counts, KeyedTable(spark, table_dir, ["product_id"], schema), checkpoint_dir, trigger=trigger)
+    return keep_totals(commerce.product_popularity(feed), table_dir, checkpoint_dir, trigger=trigger)
 
 
 def customer_visit_days_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -116,10 +112,8 @@ def customer_visit_days_stream(spark: SparkSession, source_dir: str, table_dir:
     nothing and a late row on a new day adds one.
     """
     feed = _purchase_feed(spark, source_dir, file_glob, max_files)
-    days = (feed.dropDuplicates(["userid", "created_date"])
-                .groupBy("userid").agg(F.count("created_date").alias("days_visited")))
-    schema = StructType([schemas.PURCHASES["userid"], _long("days_visited")])
-    return keep_current(days, KeyedTable(spark, table_dir, ["userid"], schema), checkpoint_dir, trigger=trigger)
+    days = feed.groupBy("userid", "created_date").count()
+    return keep_totals(days, table_dir, checkpoint_dir, commerce.customer_visit_days, trigger)
 
 
 def customer_points_stream(spark: SparkSession, source_dir: str, products: DataFrame, table_dir: str,
@@ -128,11 +122,7 @@ def customer_points_stream(spark: SparkSession, source_dir: str, products: DataF
                            trigger: str | None = None):
     """Loyalty points per customer, kept current; points are computed once per catalogue row."""
     feed = _purchase_feed(spark, source_dir, file_glob, max_files)
-    points = products.select("product_id", points_for("product_name", "price", rules).alias("points"))
-    totals = (feed.select("userid", "product_id").join(points, "product_id")
-                  .groupBy("userid").agg(F.sum("points").cast("bigint").alias("total_points")))
-    schema = StructType([schemas.PURCHASES["userid"], _long("total_points")])
-    return keep_current(totals, KeyedTable(spark, table_dir, ["userid"], schema), checkpoint_dir, trigger=trigger)
+    return keep_totals(commerce.customer_points(feed, products, rules), table_dir, checkpoint_dir, trigger=trigger)
 
 
 def first_year_points_stream(spark: SparkSession, source_dir: str, products: DataFrame, gold_members: DataFrame,
@@ -141,24 +131,17 @@ def first_year_points_stream(spark: SparkSession, source_dir: str, products: Dat
                              trigger: str | None = None):
     """First-year points per member, kept current.
 
-    The state holds each member's running spend inside the first year; points are derived
+    A part holds each member's first-year spend in one micro-batch; points are derived
     from the total, since truncating division does not distribute over a sum. A purchase
     arriving months late still counts when its date lies in the year.
     """
     feed = _purchase_feed(spark, source_dir, file_glob, max_files)
-    periods = (gold_members.select("userid", "gold_signup_date")
-                           .withColumn("__end", add_years("gold_signup_date", years)))
-    inside = interval_join(periods, feed.select("userid", "created_date", "product_id"), "userid",
-                           "gold_signup_date", "__end", "created_date")
-    spend = (inside.join(products.select("product_id", "price"), "product_id")
-                   .groupBy("userid").agg(F.sum("price").alias("__spend")))
-    schema = StructType([schemas.PURCHASES["userid"], _long("points")])
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("userid", whole_units("__spend", unit, points).alias("points"))
+    def total(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("userid").agg(F.sum("spend").alias("spend")).select("userid", whole_units("spend", unit, points).alias("points"))
 
-    return keep_current(spend, KeyedTable(spark, table_dir, ["userid"], schema), checkpoint_dir,
-                        finish=finish, trigger=trigger)
+    return keep_parts(feed, lambda batch: commerce.first_year_spend(batch, products, gold_members, years), total,
+                      table_dir, checkpoint_dir, trigger)
 
 
 def first_purchase_as_member_stream(spark: SparkSession, source_dir: str, gold_members: DataFrame,
@@ -166,25 +149,12 @@ def first_purchase_as_member_stream(spark: SparkSession, source_dir: str, gold_m
                                     max_files: int | None = None, trigger: str | None = None):
     """Each member's earliest purchases since joining, kept current.
 
-    Each micro-batch finds its own earliest qualifying purchases per member; for the members it
-    touches, these are merged with the stored answer by keeping the rows at the earlier date
-    (both when equal). A late row with an earlier date therefore replaces the member's answer.
+    A part holds the earliest qualifying purchases per member in one micro-batch. Those at the earliest date of all
+    parts are the answer, so a late row with an earlier date replaces it.
     """
     feed = _purchase_feed(spark, source_dir, file_glob, max_files)
-    members = gold_members.select("userid", "gold_signup_date")
-    schema = StructType([schemas.GOLD_MEMBERS["userid"], schemas.GOLD_MEMBERS["gold_signup_date"],
-                         schemas.PURCHASES["created_date"], schemas.PURCHASES["product_id"], _long("rn")])
-
-    def merge(batch: DataFrame, table: KeyedTable) -> DataFrame:
-        pairs = range_join(members, batch.select("userid", "created_date", "product_id"), "userid",
-                           "gold_signup_date", "created_date", direction="forward", inclusive=True)
-        fresh = rows_at_extreme(pairs, ["userid"], "created_date")
-        stored = table.read().drop("rn").join(fresh.select("userid").distinct(), "userid", "left_semi")
-        best = rows_at_extreme(stored.unionByName(fresh), ["userid"], "created_date")
-        return best.withColumn("rn", F.lit(1).cast("bigint"))
-
-    return keep_current(feed, KeyedTable(spark, table_dir, ["userid"], schema), checkpoint_dir,
-                        output_mode="append", merge=merge, trigger=trigger)
+    return keep_parts(feed, lambda batch: commerce.first_purchase_as_member(batch, gold_members),
+                      lambda parts: rows_at_extreme(parts, ["userid"], "created_date"), table_dir, checkpoint_dir, trigger)
 
 
 def medal_table_stream(spark: SparkSession, source_dir: str, noc_regions: DataFrame, table_dir: str,
@@ -192,22 +162,22 @@ def medal_table_stream(spark: SparkSession, source_dir: str, noc_regions: DataFr
                        trigger: str | None = None):
     """All-time gold, silver and bronze rows per region, kept current while entries arrive."""
     feed = read_feed(spark, source_dir, schemas.ATHLETE_EVENTS, file_glob, max_files)
-    paired = feed.select("noc", "medal").join(noc_regions.select("noc", "region"), "noc", "inner")
-    measures = {name: same_text("medal", colour) for name, colour in COLOUR_COLUMNS.items()}
-    counts = tally(paired, ["region"], measures).withColumnRenamed("region", "nation")
-    schema = StructType([StructField("nation", StringType(), True)] + [_long(c) for c in COLOUR_COLUMNS])
-    return keep_current(counts, KeyedTable(spark, table_dir, ["nation"], schema), checkpoint_dir, trigger=trigger)
+    return keep_totals(games.medal_table(feed, noc_regions), table_dir, checkpoint_dir, trigger=trigger)
 
 
 # A purchase is on time when it reaches the feed before midnight UTC starting the fourth day
 # after its purchase day, i.e. at most three days after that day ends.
 ON_TIME_DAYS = 4
-ON_TIME_SCHEMA = StructType([schemas.PURCHASES["created_date"], _long("purchases"), _long("late_dropped")])
 
 
-def _deadline(day: str) -> Column:
-    """The end of a day's lateness limit in microseconds since 1970 UTC, whatever the session's time zone."""
-    return (F.unix_date(F.col(day)).cast("bigint") + ON_TIME_DAYS) * 86_400_000_000
+def day_start(day: Column, days_later: int = 0) -> Column:
+    """Midnight UTC at the start of a date, in microseconds since 1970, whatever the session's time zone."""
+    return (F.unix_date(day).cast("bigint") + days_later) * 86_400_000_000
+
+
+def is_on_time() -> Column:
+    """Whether a purchase reached the feed within its day's limit; rows without a date or time did not."""
+    return F.coalesce(F.unix_micros("recorded_at") < day_start(F.col("created_date"), ON_TIME_DAYS), F.lit(False))
 
 
 def daily_purchases_on_time(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -215,36 +185,31 @@ def daily_purchases_on_time(spark: SparkSession, source_dir: str, table_dir: str
                             trigger: str | None = None):
     """Purchases per day split into on-time rows and rows that arrived too late.
 
-    Every row is accounted for: on-time plus late equals the day's rows. Each table version
-    also commits how far the feed has been read (the latest ``recorded_at`` seen), so
-    ``days_past_limit`` lists exactly the days whose lateness limit has passed, whose on-time
-    count can no longer change; later rows of such a day only raise ``late_dropped``. Once the
-    available feed has been read, the job returns every day. The state holds one entry per
-    purchase day.
+    Every row is accounted for: on-time plus late equals the day's rows. A day enters the table once a row
+    recorded at or after its limit has been read. From then on only its ``late_dropped`` can grow. Days still held
+    back when the available feed has been read are added then. The state holds one entry per purchase day.
     """
-    feed = _purchase_feed(spark, source_dir, file_glob, max_files).where(F.col("created_date").isNotNull())
-    on_time = F.unix_micros("recorded_at") < _deadline("created_date")
-    per_day = feed.groupBy("created_date").agg(count_where(on_time).alias("purchases"),
-                                               count_where(~on_time | on_time.isNull()).alias("late_dropped"),
-                                               F.max(F.unix_micros("recorded_at")).alias("__last_seen"))
-
-    def position(batch: DataFrame, previous: dict) -> dict:
-        seen = batch.agg(F.max("__last_seen").alias("p")).first()["p"]
-        known = [p for p in (seen, previous.get("feed_position")) if p is not None]
-        return {"feed_position": max(known)} if known else {}
-
-    table = KeyedTable(spark, table_dir, ["created_date"], ON_TIME_SCHEMA)
-    return keep_current(per_day, table, checkpoint_dir, finish=lambda b: b.drop("__last_seen"),
-                        meta=position, trigger=trigger)
-
-
-def days_past_limit(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Days of the on-time table whose lateness limit the feed has already passed."""
-    table = KeyedTable(spark, table_dir, ["created_date"], ON_TIME_SCHEMA)
-    reached = table.latest_meta().get("feed_position")
-    if reached is None:
-        return table.read().limit(0)
-    return table.read().where(_deadline("created_date") <= F.lit(reached))
+    feed = _purchase_feed(spark, source_dir, file_glob, max_files)
+    per_day = feed.groupBy("created_date").agg(count_where(is_on_time()).alias("purchases"), count_where(~is_on_time()).alias("late_dropped"),
+                                               F.max(F.unix_micros("recorded_at")).alias("last_seen"))
+    held_dir = f"{checkpoint_dir.rstrip('/')}_held"
+    columns = ["created_date", "purchases", "late_dropped"]
+    schema = per_day.select(*columns).schema
+
+    def store(batch: DataFrame, _: int) -> None:
+        reached = batch.agg(F.max("last_seen")).first()[0]
+        passed = F.coalesce(day_start(F.col("created_date"), ON_TIME_DAYS) <= F.lit(reached), F.lit(False))
+        days = batch.where("created_date is not null")
+        days.where(~passed).select(*columns).write.mode("overwrite").parquet(held_dir)
+        days.where(passed).select(*columns).write.mode("overwrite").parquet(f"{table_dir}/from=limit")
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table_dir}/from=end")
+
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(held_dir)
+    started = run_batches(per_day, store, schema, f"{table_dir}/from=limit", checkpoint_dir, "complete", trigger)
+    if trigger:
+        return started
+    spark.read.schema(schema).parquet(held_dir).write.mode("overwrite").parquet(f"{table_dir}/from=end")
+    return spark.read.schema(schema).parquet(table_dir).select(*columns)
 
 
 # Jobs over a data folder: the delivered table is read as the feed, lookups as fixed tables;

@@ -55,21 +55,15 @@ def test_incremental_merge_over_many_runs_equals_batch(odd, scratch_dir):
     assert bag(result) == bag(commerce.customer_spend(odd.purchases, odd.products))
 
 
-def test_incremental_merge_rerun_after_stop_counts_once(odd, scratch_dir, monkeypatch):
-    from podiumcart.streaming import keyed_table
-    table = os.path.join(scratch_dir, "spend")
-    cut = incremental.feed_positions(odd.purchases, 2)
-    incremental.customer_spend_incremental_merge(odd.purchases, odd.products, table, cut[0])
-    real = keyed_table.write_text
-
-    def stop(*args):
-        raise RuntimeError("stopped before commit")
-
-    monkeypatch.setattr(keyed_table, "write_text", stop)
-    with pytest.raises(RuntimeError):
-        incremental.customer_spend_incremental_merge(odd.purchases, odd.products, table)
-    monkeypatch.setattr(keyed_table, "write_text", real)
-    result = incremental.customer_spend_incremental_merge(odd.purchases, odd.products, table)
+def test_incremental_merge_rerun_after_stop_counts_once(spark, odd, scratch_dir):
+    """A stop can leave partitions at different positions, and lose one that was being replaced."""
+    old, new, mixed = (os.path.join(scratch_dir, x) for x in ("old", "new", "mixed"))
+    cut = incremental.feed_positions(odd.purchases, 3)
+    for table, upto in ((old, cut[0]), (new, cut[1])):
+        incremental.customer_spend_incremental_merge(odd.purchases, odd.products, table, upto)
+    parts = [spark.read.schema(incremental.STORED_SPEND).parquet(t).where(c) for t, c in ((old, "bucket % 3 = 0"), (new, "bucket % 3 = 1"))]
+    parts[0].unionByName(parts[1]).write.partitionBy("bucket").parquet(mixed)
+    result = incremental.customer_spend_incremental_merge(odd.purchases, odd.products, mixed)
     assert bag(result) == bag(commerce.customer_spend(odd.purchases, odd.products))
 
 

@@ -1,8 +1,7 @@
 """Streams end with exactly the rows of their batch analyses, across restarts and replays.
 
 The feed is the odd-rows purchase table cut into files in arrival order; files appear in two
-steps with a restart in between, and one run is made to fail between writing a table version
-and committing it.
+steps with a restart in between, and one run is made to fail in the middle of a batch.
 """
 
 from __future__ import annotations
@@ -16,8 +15,7 @@ from pyspark.sql import functions as F
 from podiumcart.plans import commerce, games
 from podiumcart.sources import schemas
 from podiumcart.sources.tables import read_table
-from podiumcart.streaming import feeds, keyed_table
-from podiumcart.streaming.keyed_table import KeyedTable
+from podiumcart.streaming import feeds
 
 PARTS = 4
 
@@ -110,96 +108,62 @@ def test_on_time_counts_add_up(spark, data_root, scratch_dir):
     assert sum(r["late_dropped"] for r in result.collect()) > 0
 
 
-def test_crash_between_write_and_commit_is_replayed_once(spark, data_root, feed, scratch_dir, monkeypatch):
+def test_batch_repeated_after_a_stop_counts_once(spark, data_root, feed, scratch_dir, monkeypatch):
     purchases, files = feed
-    products = read_table(spark, os.path.join(data_root, "odd"), "products")
+    odd = os.path.join(data_root, "odd")
+    products, gold = read_table(spark, odd, "products"), read_table(spark, odd, "gold_members")
     flat = os.path.join(scratch_dir, "feed")
     deliver(files, PARTS, flat)
-    table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
-
-    real_write = keyed_table.write_text
+    combine = feeds.rows_at_extreme
     calls = {"n": 0}
 
-    def failing_write(session, path, text):
+    def stop(*args, **kwargs):
         calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("stopped before commit")
-        real_write(session, path, text)
+        if calls["n"] == 4:  # the second batch has stored its part, but not the table
+            raise RuntimeError("stopped")
+        return combine(*args, **kwargs)
+
+    def run():
+        return feeds.first_purchase_as_member_stream(spark, flat, gold, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c"), max_files=1)
 
-    monkeypatch.setattr(keyed_table, "write_text", failing_write)
+    monkeypatch.setattr(feeds, "rows_at_extreme", stop)
     with pytest.raises(Exception):
-        feeds.customer_spend_stream(spark, flat, products, table, ckpt, max_files=1)
-    monkeypatch.setattr(keyed_table, "write_text", real_write)
-    result = feeds.customer_spend_stream(spark, flat, products, table, ckpt, max_files=1)
-    assert bag(result) == bag(commerce.customer_spend(purchases, products))
+        run()
+    monkeypatch.setattr(feeds, "rows_at_extreme", combine)
+    assert bag(run()) == bag(commerce.first_purchase_as_member(purchases, gold))
 
 
-def test_keyed_table_skips_committed_versions(spark, scratch_dir):
-    schema = schemas.GOLD_MEMBERS
-    table = KeyedTable(spark, os.path.join(scratch_dir, "kt"), ["userid"], schema)
-    import datetime as dt
-    first = spark.createDataFrame([(1, dt.date(2020, 1, 1)), (None, dt.date(2020, 1, 2))], schema)
-    assert table.upsert(first, 0)
-    assert not table.upsert(spark.createDataFrame([(1, dt.date(2021, 1, 1))], schema), 0)
-    assert table.upsert(spark.createDataFrame([(None, dt.date(2022, 1, 1))], schema), 1)
-    assert bag(table.read()) == Counter({(1, dt.date(2020, 1, 1)): 1, (None, dt.date(2022, 1, 1)): 1})
+@pytest.mark.parametrize("name", ["customer_spend", "first_year_points"])
+def test_new_checkpoint_on_a_kept_table(spark, data_root, feed, scratch_dir, name):
+    purchases, files = feed
+    odd = os.path.join(data_root, "odd")
+    products, gold = read_table(spark, odd, "products"), read_table(spark, odd, "gold_members")
+    flat, table = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "t")
+    more = (gold,) if name == "first_year_points" else ()
+    deliver(files, 3, flat)
+    for number, upto in enumerate((3, PARTS)):
+        deliver(files, upto, flat)
+        result = getattr(feeds, f"{name}_stream")(spark, flat, products, *more, table, os.path.join(scratch_dir, f"c{number}"), max_files=2)
+    assert bag(result) == bag(getattr(commerce, name)(purchases, products, *more))
 
 
-def test_days_past_limit_are_final(spark, feed, scratch_dir):
+def test_days_are_held_back_until_their_limit(spark, feed, scratch_dir):
     purchases, files = feed
     feed_dir, table, ckpt = (os.path.join(scratch_dir, n) for n in ("feed", "t", "c"))
     deliver(files, 2, feed_dir)
-    feeds.daily_purchases_on_time(spark, feed_dir, table, ckpt, max_files=1)
-    early = {r["created_date"]: r["purchases"] for r in feeds.days_past_limit(spark, table).collect()}
-    assert early
+    everything = bag(feeds.daily_purchases_on_time(spark, feed_dir, table, ckpt, max_files=1))
+    passed = spark.read.parquet(f"{table}/from=limit").collect()
+    read = spark.read.schema(schemas.PURCHASES).parquet(feed_dir)
+    reached = read.agg(F.max("recorded_at")).first()[0].date().toordinal()
+    days = {r.created_date for r in read.where("created_date is not null").select("created_date").distinct().collect()}
+    assert {r.created_date for r in passed} == {d for d in days if d.toordinal() + feeds.ON_TIME_DAYS <= reached}
+    assert {d for d, _, _ in everything} == days and len(passed) < len(days)
     deliver(files, PARTS, feed_dir)
-    final = {r["created_date"]: r["purchases"] for r in
-             feeds.daily_purchases_on_time(spark, feed_dir, table, ckpt, max_files=1).collect()}
-    assert all(final[d] == n for d, n in early.items())
-
-
-@pytest.mark.parametrize("compact_every", [1, 2, 8])
-def test_keyed_table_change_sets_and_snapshots_agree(spark, scratch_dir, compact_every):
-    import datetime as dt
-    schema = schemas.GOLD_MEMBERS
-    table = KeyedTable(spark, os.path.join(scratch_dir, f"kt{compact_every}"), ["userid"], schema,
-                       compact_every=compact_every)
-    day = dt.date(2020, 1, 1)
-    changes = [
-        [(1, day), (2, day), (None, day)],
-        [(2, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 2))],
-        [(None, dt.date(2022, 1, 1)), (3, day)],
-        [(1, dt.date(2023, 1, 1))],
-        [(2, dt.date(2024, 1, 1))],
-    ]
-    expected = {}
-    for version, rows in enumerate(changes):
-        for key in {k for k, _ in rows}:
-            expected[key] = [r for r in rows if r[0] == key]
-        assert table.upsert(spark.createDataFrame(rows, schema), version)
-        want = Counter(r for group in expected.values() for r in group)
-        assert bag(table.read()) == want
-    assert not table.upsert(spark.createDataFrame([(9, day)], schema), 2)
-
-
-def test_snapshot_removes_only_versions_written_by_the_same_table(spark, scratch_dir):
-    import datetime as dt
-    schema = schemas.GOLD_MEMBERS
-    root = os.path.join(scratch_dir, "kt")
-    day = dt.date(2020, 1, 1)
-    earlier = KeyedTable(spark, root, ["userid"], schema, compact_every=3)
-    earlier.upsert(spark.createDataFrame([(1, day)], schema), 0)
-    table = KeyedTable(spark, root, ["userid"], schema, compact_every=3)
-    table.upsert(spark.createDataFrame([(2, day)], schema), 1)
-    table.upsert(spark.createDataFrame([(3, day)], schema), 2)
-    versions = sorted(n for n in os.listdir(root) if n.startswith("v="))
-    assert versions == ["v=00000000000000000000", "v=00000000000000000002"]
-    assert bag(table.read()) == Counter({(1, day): 1, (2, day): 1, (3, day): 1})
-
+    final = {r.created_date: r.purchases for r in feeds.daily_purchases_on_time(spark, feed_dir, table, ckpt, max_files=1).collect()}
+    assert all(final[r.created_date] == r.purchases for r in passed)
 
 
 def test_processing_time_trigger_keeps_running_until_stopped(spark, feed, scratch_dir):
-    from pyspark.sql.types import LongType, StructField, StructType
     purchases, files = feed
     feed_dir = os.path.join(scratch_dir, "feed")
     deliver(files, PARTS, feed_dir)
@@ -210,7 +174,4 @@ def test_processing_time_trigger_keeps_running_until_stopped(spark, feed, scratc
         query.processAllAvailable()
     finally:
         query.stop()
-    schema = StructType([schemas.PURCHASES["product_id"], StructField("sale_count", LongType())])
-    result = KeyedTable(spark, table, ["product_id"], schema).read()
-    assert bag(result) == bag(commerce.product_popularity(purchases))
-    assert bag(KeyedTable.open(spark, table, ["product_id"]).read()) == bag(result)
+    assert bag(spark.read.parquet(table)) == bag(commerce.product_popularity(purchases))
