@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podiumcart.functions.expressions import int_div, text_in, same_text
+from podiumcart.operators.sketches import THETA_LG_NOMINAL_ENTRIES
 from podiumcart.sources.tables import Tables
 
 #: Values are counted in ranges of this many whole numbers, each sorted by itself.
@@ -81,6 +82,50 @@ def monthly_customer_statements(purchases: DataFrame, product_prices: DataFrame,
     return months.withColumn("points_balance", F.sum("points").over(so_far))
 
 
+def membership_survival(app_users: DataFrame, gold_members: DataFrame, last_day: str = "2020-12-31") -> DataFrame:
+    """How many customers joined after how many days, and the share that hasn't by then.
+
+    Customers who haven't joined by ``last_day`` count as watched until then, not as never joining. Those with a
+    membership from before their account are left out. Customers are counted per number of days
+    first, so the running figures span a few thousand rows.
+    """
+    end = F.to_date(F.lit(last_day))
+    joined = gold_members.groupBy("userid").agg(F.min("gold_signup_date").alias("joined_on"))
+    known = (app_users.select("userid", "signup_date").where(F.col("signup_date") <= end).join(joined, "userid", "left")
+                      .where(F.col("joined_on").isNull() | (F.col("joined_on") >= F.col("signup_date"))))
+    by_end = F.coalesce(F.col("joined_on") <= end, F.lit(False))
+    counts = (known.groupBy(F.datediff(F.when(by_end, F.col("joined_on")).otherwise(end), "signup_date").alias("days"))
+                   .agg(F.count("*").alias("watched"), F.count_if(by_end).alias("joined")))
+    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    stays = 1 - F.col("joined") / F.col("at_risk")
+    return (counts.withColumn("at_risk", F.sum("watched").over(longer)).where("joined > 0")
+                  .select("days", "at_risk", "joined", F.product(stays).over(so_far).alias("not_yet_gold")))
+
+
+def active_customers(purchases: DataFrame, days: int = 28) -> DataFrame:
+    """Estimated customers with a purchase on a day or in the ``days - 1`` days before, for every day with purchases.
+
+    Each day's customers are drawn into a sketch once, and a day's figure merges the sketches of its window. The
+    estimate is exact up to 16,384 customers, and beyond has a standard error of 0.8 %.
+    """
+    known = purchases.where("userid is not null and created_date is not null")
+    daily = known.groupBy("created_date").agg(F.theta_sketch_agg("userid", THETA_LG_NOMINAL_ENTRIES).alias("customers"))
+    reach = daily.select(F.explode(F.sequence("created_date", F.date_add("created_date", days - 1))).alias("day"), "customers")
+    merged = reach.groupBy("day").agg(F.theta_union_agg("customers", THETA_LG_NOMINAL_ENTRIES).alias("customers"))
+    return (merged.join(daily.select(F.col("created_date").alias("day")), "day", "left_semi")
+                  .select("day", F.theta_sketch_estimate("customers").cast("bigint").alias("active_customers")))
+
+
+def membership_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return membership_survival(t.app_users, t.gold_members)
+
+
+def active_customers_28_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return active_customers(Tables(spark, data_dir).purchases)
+
+
 def customer_rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return customer_rfm_scores(t.purchases, t.products)
