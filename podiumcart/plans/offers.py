@@ -81,7 +81,7 @@ def product_recommendations(purchases: DataFrame, products: DataFrame, k: int =
 
     rows, listed = bought.agg(F.count("*"), F.count_distinct("product_id")).first()
     groups, blocks = 1 + rows // GROUP_ROWS, 1 + listed // PRODUCT_BLOCK
-    group, block = F.pmod(F.xxhash64("userid"), F.lit(groups)), F.pmod(F.xxhash64("product_id"), F.lit(blocks))
+    group, block = (F.pmod(F.xxhash64(c), F.lit(n)).cast("int") for c, n in (("userid", groups), ("product_id", blocks)))
     left = bought.select("userid", "product_id", group.alias("group"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     right = shares.select("source", "product_id", "share", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), block.alias("block"))
     found = left.groupBy("group", "block").cogroup(right.groupBy("group", "block")).applyInArrow(

@@ -70,7 +70,8 @@ def keep_totals(totals: DataFrame, table_dir: str, checkpoint_dir: str, finish:
     def store(batch: DataFrame, _: int) -> None:
         finish(batch).write.mode("overwrite").parquet(table_dir)
 
-    return run_batches(totals, store, finish(totals).schema, table_dir, checkpoint_dir, "complete", trigger)
+    schema = finish(totals.sparkSession.createDataFrame([], totals.schema)).schema
+    return run_batches(totals, store, schema, table_dir, checkpoint_dir, "complete", trigger)
 
 
 def keep_parts(feed: DataFrame, reduce: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame],

@@ -10,16 +10,16 @@ import os
 
 import pytest
 
-from podiumcart.plans import commerce, customers, editions, games, incremental, quality, expected_sql, expected_sql_names
+from podiumcart.plans import commerce, customers, editions, games, incremental, offers, quality, expected_sql, expected_sql_names
 from podiumcart.sources import ingest
-from podiumcart.streaming import deduplicated, feeds
+from podiumcart.streaming import deduplicated, feeds, visits
 from tests.compare import assert_same_bag
 
 FOLDERS = ("sf0.001", "odd")
 
 
 def job_of(name: str):
-    for module in (games, commerce, quality, ingest, feeds, incremental, customers, editions, deduplicated):
+    for module in (games, commerce, quality, ingest, feeds, incremental, customers, editions, offers, deduplicated, visits):
         fn = getattr(module, f"{name}_job", None)
         if fn is not None:
             return fn

@@ -12,10 +12,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from podiumcart.plans import commerce, games
+from podiumcart.plans import commerce, expected_sql, games
 from podiumcart.sources import schemas
 from podiumcart.sources.tables import read_table
-from podiumcart.streaming import feeds
+from podiumcart.streaming import feeds, visits
+from tests.compare import assert_same_bag
 
 PARTS = 4
 
@@ -163,6 +164,22 @@ def test_days_are_held_back_until_their_limit(spark, feed, scratch_dir):
     assert all(final[r.created_date] == r.purchases for r in passed)
 
 
+@pytest.mark.parametrize("name", ["purchase_sessions_stream", "repeat_orders_stream", "member_lapse_alerts"])
+def test_customer_streams_after_restart(spark, data_root, feed, scratch_dir, name):
+    """The feed arrives in parts; the result equals the SQL over the whole table, and late rows are kept apart."""
+    purchases, files = feed
+    odd, late = os.path.join(data_root, "odd"), os.path.join(scratch_dir, "late")
+    between = [read_table(spark, odd, "gold_members")] if name == "member_lapse_alerts" else []
+
+    def job(source, table, ckpt):
+        return getattr(visits, name)(spark, source, *between, table, *([] if between else [late]), ckpt, max_files=1)
+
+    assert_same_bag(run_in_two_steps(files, scratch_dir, job), odd, expected_sql(name))
+    if not between:
+        known = purchases.where("userid is not null and created_date is not null" + (" and product_id is not null" if "orders" in name else ""))
+        assert bag(spark.read.schema(schemas.PURCHASES).parquet(late).select(*purchases.columns)) == bag(known.where(~feeds.is_on_time()))
+
+
 def test_processing_time_trigger_keeps_running_until_stopped(spark, feed, scratch_dir):
     purchases, files = feed
     feed_dir = os.path.join(scratch_dir, "feed")
