@@ -1,34 +1,15 @@
--- Per edition, every combination of the gold, silver, bronze leading regions.
-WITH counts AS (
-  SELECT e.games, r.region,
-         count(*) FILTER (WHERE lower(e.medal) = 'gold') AS gold,
-         count(*) FILTER (WHERE lower(e.medal) = 'silver') AS silver,
-         count(*) FILTER (WHERE lower(e.medal) = 'bronze') AS bronze
-  FROM athlete_events e JOIN noc_regions r ON e.noc = r.noc
-  WHERE lower(e.medal) IN ('gold', 'silver', 'bronze')
-  GROUP BY e.games, r.region
-),
-m AS (
-  SELECT *,
-         max(gold) OVER (PARTITION BY games) AS max_gold,
-         max(silver) OVER (PARTITION BY games) AS max_silver,
-         max(bronze) OVER (PARTITION BY games) AS max_bronze
-  FROM counts
-),
-gold_leaders AS (
-  SELECT games, coalesce(region, '') || ' - ' || CAST(gold AS VARCHAR) AS gold
-  FROM m WHERE gold > 0 AND gold = max_gold
-),
-silver_leaders AS (
-  SELECT games, coalesce(region, '') || ' - ' || CAST(silver AS VARCHAR) AS silver
-  FROM m WHERE silver > 0 AND silver = max_silver
-),
-bronze_leaders AS (
-  SELECT games, coalesce(region, '') || ' - ' || CAST(bronze AS VARCHAR) AS bronze
-  FROM m WHERE bronze > 0 AND bronze = max_bronze
-)
-SELECT gold_leaders.games, gold_leaders.gold, silver_leaders.silver, bronze_leaders.bronze
-FROM gold_leaders
-JOIN silver_leaders ON gold_leaders.games = silver_leaders.games
-JOIN bronze_leaders ON gold_leaders.games = bronze_leaders.games
-ORDER BY gold_leaders.games
+-- Per edition, the regions with most medals of each colour, in every combination.
+WITH medals AS (SELECT games, region, lower(medal) AS colour FROM athlete_events JOIN noc_regions USING (noc)
+                WHERE lower(medal) IN ('gold', 'silver', 'bronze')),
+counted AS (SELECT games, colour, region, count(*) AS n
+            FROM (SELECT games, region, colour FROM medals)
+            GROUP BY games, colour, region),
+leaders AS (SELECT games, colour, concat(region, ' - ', n) AS label FROM counted
+            QUALIFY n = max(n) OVER (PARTITION BY games, colour)),
+lists AS (SELECT games, list(label) FILTER (colour = 'gold') AS gold,
+                 list(label) FILTER (colour = 'silver') AS silver,
+                 list(label) FILTER (colour = 'bronze') AS bronze
+          FROM leaders GROUP BY games)
+SELECT games, gold, silver, unnest(bronze) AS bronze
+FROM (SELECT games, gold, unnest(silver) AS silver, bronze FROM (SELECT games, unnest(gold) AS gold, silver, bronze FROM lists))
+ORDER BY games

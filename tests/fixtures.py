@@ -11,16 +11,14 @@ def d(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
-# Commerce: three customers, three products, two memberships, sixteen purchases.
-GOLD = [(1, d("2017-09-22")), (3, d("2017-04-21"))]
-USERS = [(1, d("2014-09-02")), (2, d("2015-01-15")), (3, d("2014-04-11"))]
-PRODUCTS = [(1, "p1", 980), (2, "p2", 870), (3, "p3", 330)]
+# Commerce, made up for the tests: three customers, three products, two memberships, thirteen purchases.
+GOLD = [(11, d("2019-05-10")), (13, d("2018-08-01"))]
+USERS = [(11, d("2018-01-05")), (12, d("2018-06-30")), (13, d("2017-12-24"))]
+PRODUCTS = [(51, "p1", 43), (52, "p2", 128), (53, "p3", 77)]
 SALES = [
-    (1, "2016-03-11", 1), (1, "2016-05-20", 3), (1, "2016-11-09", 1), (1, "2017-03-11", 2),
-    (1, "2017-04-19", 2), (1, "2018-03-19", 3), (1, "2019-10-23", 2),
-    (2, "2017-09-24", 1), (2, "2017-11-08", 2), (2, "2018-09-10", 3), (2, "2020-07-20", 3),
-    (3, "2016-11-10", 1), (3, "2016-12-15", 2), (3, "2016-12-20", 2), (3, "2017-12-07", 2),
-    (3, "2019-12-18", 1),
+    (11, "2018-02-03", 52), (11, "2019-01-20", 51), (11, "2019-06-02", 53), (11, "2019-06-30", 52), (11, "2020-08-15", 52),
+    (12, "2018-07-07", 51), (12, "2018-07-09", 51), (12, "2019-03-03", 53),
+    (13, "2018-03-17", 51), (13, "2018-05-05", 51), (13, "2018-09-21", 52), (13, "2019-07-31", 52), (13, "2020-01-02", 52),
 ]
 
 

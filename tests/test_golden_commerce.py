@@ -20,48 +20,50 @@ def t(spark):
 
 
 def test_spend_and_visits(t):
-    assert bag(c.customer_spend(t["purchases"], t["products"])) == Counter({(1, 5230): 1, (2, 2510): 1, (3, 4570): 1})
-    assert bag(c.customer_visit_days(t["purchases"])) == Counter({(1, 7): 1, (2, 4): 1, (3, 5): 1})
+    assert bag(c.customer_spend(t["purchases"], t["products"])) == Counter({(11, 504): 1, (12, 163): 1, (13, 470): 1})
+    assert bag(c.customer_visit_days(t["purchases"])) == Counter({(11, 5): 1, (12, 3): 1, (13, 5): 1})
 
 
 def test_first_purchases(t):
-    expected = {(1, d("2016-03-11"), 1), (2, d("2017-09-24"), 1), (3, d("2016-11-10"), 1)}
+    expected = {(11, d("2018-02-03"), 52), (12, d("2018-07-07"), 51), (13, d("2018-03-17"), 51)}
     assert set(bag(c.first_purchase_by_join(t["purchases"]))) == expected
     assert set(bag(c.first_purchase_matched_user(t["purchases"]))) == expected
     assert set(bag(c.first_purchase(t["purchases"]))) == {r + (1,) for r in expected}
 
 
 def test_product_counts_and_ranks(t):
-    assert [tuple(r) for r in c.product_popularity(t["purchases"]).collect()] == [(2, 7), (1, 5), (3, 4)]
-    assert bag(c.product_purchases_by_customer(t["purchases"], product_id=2)) == Counter({(1, 3): 1, (2, 1): 1, (3, 3): 1})
+    assert [tuple(r) for r in c.product_popularity(t["purchases"]).collect()] == [(52, 6), (51, 5), (53, 2)]
+    assert bag(c.product_purchases_by_customer(t["purchases"], product_id=51)) == Counter({(11, 1): 1, (12, 2): 1, (13, 2): 1})
     assert set(bag(c.customer_product_ranks(t["purchases"]))) == {
-        (1, 2, 3, 1), (1, 1, 2, 2), (1, 3, 2, 2), (2, 3, 2, 1), (2, 1, 1, 2), (2, 2, 1, 2), (3, 2, 3, 1), (3, 1, 2, 2)}
-    assert set(bag(c.customer_favourite_product(t["purchases"]))) == {(1, 2, 3, 1), (2, 3, 2, 1), (3, 2, 3, 1)}
-    assert set(bag(c.top_product_buyer_counts(t["purchases"]))) == {(2, 1, 3), (2, 2, 1), (2, 3, 3)}
+        (11, 52, 3, 1), (11, 51, 1, 2), (11, 53, 1, 2), (12, 51, 2, 1), (12, 53, 1, 2), (13, 52, 3, 1), (13, 51, 2, 2)}
+    assert set(bag(c.customer_favourite_product(t["purchases"]))) == {(11, 52, 3, 1), (12, 51, 2, 1), (13, 52, 3, 1)}
+    assert set(bag(c.top_product_buyer_counts(t["purchases"]))) == {(52, 11, 3), (52, 13, 3)}
 
 
 def test_membership_periods(t):
     p, pr, g = t["purchases"], t["products"], t["gold_members"]
     assert set(bag(c.first_purchase_as_member(p, g))) == {
-        (1, d("2017-09-22"), d("2018-03-19"), 3, 1), (3, d("2017-04-21"), d("2017-12-07"), 2, 1)}
+        (11, d("2019-05-10"), d("2019-06-02"), 53, 1), (13, d("2018-08-01"), d("2018-09-21"), 52, 1)}
     assert set(bag(c.last_purchase_before_membership(p, g))) == {
-        (1, d("2017-09-22"), d("2017-04-19"), 2, 1), (3, d("2017-04-21"), d("2016-12-20"), 2, 1)}
-    assert set(bag(c.spend_before_membership(p, pr, g))) == {(1, 5, 4030), (3, 3, 2720)}
-    assert set(bag(c.first_year_points(p, pr, g))) == {(1, 165), (3, 435)}
-    assert set(bag(c.first_year_points_leader(p, pr, g))) == {(3, 435)}
+        (11, d("2019-05-10"), d("2019-01-20"), 51, 1), (13, d("2018-08-01"), d("2018-05-05"), 51, 1)}
+    assert set(bag(c.spend_before_membership(p, pr, g))) == {(11, 2, 171), (13, 2, 86)}
+    assert set(bag(c.first_year_points(p, pr, g))) == {(11, 100), (13, 125)}
+    assert set(bag(c.first_year_points_leader(p, pr, g))) == {(13, 125)}
 
 
 def test_points(t):
-    assert set(bag(c.customer_points(t["purchases"], t["products"]))) == {(1, 1829), (2, 763), (3, 1697)}
-    assert [tuple(r) for r in c.top_points_product(t["purchases"], t["products"]).collect()] == [(2, 3045)]
+    """A p1 earns 8 points, a p2 60 and a p3 15."""
+    assert set(bag(c.customer_points(t["purchases"], t["products"]))) == {(11, 203), (12, 31), (13, 196)}
+    assert [tuple(r) for r in c.top_points_product(t["purchases"], t["products"]).collect()] == [(52, 360)]
 
 
 def test_member_transaction_rank(t):
     rows = bag(c.member_transaction_rank(t["purchases"], t["gold_members"]))
-    ranked = {r for r in rows if r[3] is not None}
-    assert ranked == {(1, d("2019-10-23"), d("2017-09-22"), 1), (1, d("2018-03-19"), d("2017-09-22"), 2),
-                      (3, d("2019-12-18"), d("2017-04-21"), 1), (3, d("2017-12-07"), d("2017-04-21"), 2)}
-    assert sum(rows.values()) == 16
+    newest_first = {11: ["2020-08-15", "2019-06-30", "2019-06-02"], 13: ["2020-01-02", "2019-07-31", "2018-09-21"]}
+    joined = dict(GOLD)
+    assert {r for r in rows if r[3] is not None} == {
+        (user, d(day), joined[user], rank) for user, days in newest_first.items() for rank, day in enumerate(days, 1)}
+    assert sum(rows.values()) == len(SALES)
 
 
 def with_extra(spark, sales=(), products=None, gold=None):
@@ -69,83 +71,79 @@ def with_extra(spark, sales=(), products=None, gold=None):
 
 
 def test_ties_keep_every_first_row(spark):
-    t = with_extra(spark, [(1, "2016-03-11", 3)])
-    firsts = {r for r in bag(c.first_purchase(t["purchases"])) if r[0] == 1}
-    assert firsts == {(1, d("2016-03-11"), 1, 1), (1, d("2016-03-11"), 3, 1)}
-    favourites = {r[1] for r in bag(c.customer_favourite_product(t["purchases"])) if r[0] == 1}
-    assert favourites == {2, 3}
+    t = with_extra(spark, [(12, "2018-07-07", 53)])
+    assert {r for r in bag(c.first_purchase(t["purchases"])) if r[0] == 12} == {(12, d("2018-07-07"), p, 1) for p in (51, 53)}
+    assert {r[1] for r in bag(c.customer_favourite_product(t["purchases"])) if r[0] == 12} == {51, 53}
 
 
 def test_join_on_date_credits_other_customers(spark):
-    t = with_extra(spark, [(1, "2016-11-10", 3)])
-    assert (3, d("2016-11-10"), 3) in bag(c.first_purchase_by_join(t["purchases"]))
-    assert (3, d("2016-11-10"), 3) not in bag(c.first_purchase_matched_user(t["purchases"]))
+    t = with_extra(spark, [(11, "2018-03-17", 53)])
+    assert (13, d("2018-03-17"), 53) in bag(c.first_purchase_by_join(t["purchases"]))
+    assert (13, d("2018-03-17"), 53) not in bag(c.first_purchase_matched_user(t["purchases"]))
 
 
 def test_purchase_on_signup_day(spark):
-    t = with_extra(spark, [(1, "2017-09-22", 1)])
+    t = with_extra(spark, [(11, "2019-05-10", 51)])
     p, pr, g = t["purchases"], t["products"], t["gold_members"]
-    assert (1, d("2017-09-22"), d("2017-09-22"), 1, 1) in bag(c.first_purchase_as_member(p, g))
-    assert (1, d("2017-09-22"), d("2017-09-22"), 1, 1) in bag(c.last_purchase_before_membership(p, g))
-    assert set(bag(c.spend_before_membership(p, pr, g))) == {(1, 5, 4030), (3, 3, 2720)}
-    assert (1, 655) in bag(c.first_year_points(p, pr, g))
+    same_day = (11, d("2019-05-10"), d("2019-05-10"), 51, 1)
+    assert same_day in bag(c.first_purchase_as_member(p, g)) and same_day in bag(c.last_purchase_before_membership(p, g))
+    assert set(bag(c.spend_before_membership(p, pr, g))) == {(11, 2, 171), (13, 2, 86)}
+    assert (11, 120) in bag(c.first_year_points(p, pr, g))
 
 
 def test_anniversary_is_inside_the_first_year(spark):
-    t = with_extra(spark, [(3, "2018-04-21", 3), (3, "2018-04-22", 3)])
-    assert (3, 600) in bag(c.first_year_points(t["purchases"], t["products"], t["gold_members"]))
+    t = with_extra(spark, [(13, "2019-08-01", 53), (13, "2019-08-02", 53)])
+    assert (13, 165) in bag(c.first_year_points(t["purchases"], t["products"], t["gold_members"]))
 
 
 def test_leap_day_membership_ends_on_28_february(spark):
-    t = with_extra(spark, [(2, "2017-02-28", 3), (2, "2017-03-01", 3)], gold=GOLD + [(2, d("2016-02-29"))])
-    assert (2, 165) in bag(c.first_year_points(t["purchases"], t["products"], t["gold_members"]))
+    t = with_extra(spark, [(12, "2017-02-28", 53), (12, "2017-03-01", 53)], gold=GOLD + [(12, d("2016-02-29"))])
+    assert (12, 35) in bag(c.first_year_points(t["purchases"], t["products"], t["gold_members"]))
 
 
-def test_division_truncates(spark):
-    products = [(1, "p1", 980), (2, "p2", 875), (3, "p3", 330)]
-    t = with_extra(spark, [(3, "2018-01-01", 2)], products=products)
-    assert (3, 2132) in bag(c.customer_points(t["purchases"], t["products"]))
-    assert (3, 875) in bag(c.first_year_points(t["purchases"], t["products"], t["gold_members"]))
+def test_division_truncates_each_product_or_the_sum(spark):
+    t = with_extra(spark, [(13, "2018-10-01", 51)])
+    assert (13, 204) in bag(c.customer_points(t["purchases"], t["products"]))
+    assert (13, 145) in bag(c.first_year_points(t["purchases"], t["products"], t["gold_members"]))
 
 
 def test_tier_without_rule_earns_null(spark):
-    t = with_extra(spark, [(4, "2020-01-01", 4)], products=PRODUCTS + [(4, "p4", 100)])
-    assert (4, None) in bag(c.customer_points(t["purchases"], t["products"]))
+    t = with_extra(spark, [(14, "2020-01-01", 54)], products=PRODUCTS + [(54, "p4", 100)])
+    assert (14, None) in bag(c.customer_points(t["purchases"], t["products"]))
 
 
 def test_unknown_product_counts_but_adds_no_price(spark):
-    t = with_extra(spark, [(1, "2017-01-01", 99)])
-    assert set(bag(c.customer_spend(t["purchases"], t["products"]))) == {(1, 5230), (2, 2510), (3, 4570)}
-    assert (1, 6, 4030) in bag(c.spend_before_membership(t["purchases"], t["products"], t["gold_members"]))
+    t = with_extra(spark, [(11, "2018-03-01", 99)])
+    assert set(bag(c.customer_spend(t["purchases"], t["products"]))) == {(11, 504), (12, 163), (13, 470)}
+    assert (11, 3, 171) in bag(c.spend_before_membership(t["purchases"], t["products"], t["gold_members"]))
 
 
 def test_repeated_membership_rows_double_pairs(spark):
     t = with_extra(spark, gold=GOLD + [GOLD[0]])
     rows = bag(c.first_purchase_as_member(t["purchases"], t["gold_members"]))
-    assert rows[(1, d("2017-09-22"), d("2018-03-19"), 3, 1)] == 2
+    assert rows[(11, d("2019-05-10"), d("2019-06-02"), 53, 1)] == 2
     ranks = sorted(r[3] for r in c.member_transaction_rank(t["purchases"], t["gold_members"]).collect()
-                   if r[0] == 1 and r[3] is not None)
-    assert ranks == [1, 2, 3, 4]
+                   if r[0] == 11 and r[3] is not None)
+    assert ranks == [1, 2, 3, 4, 5, 6]
 
 
 def test_null_keys_and_dates_form_their_own_groups(spark):
-    # Invented rows: a purchase without customer and one without date.
-    t = with_extra(spark, [(None, "2018-01-01", 1), (None, None, 2), (2, None, 3)])
+    t = with_extra(spark, [(None, "2018-01-01", 51), (None, None, 52), (12, None, 53)])
     firsts = bag(c.first_purchase(t["purchases"]))
-    assert (None, None, 2, 1) in firsts and (2, None, 3, 1) in firsts
+    assert (None, None, 52, 1) in firsts and (12, None, 53, 1) in firsts
     visits = dict(tuple(r) for r in c.customer_visit_days(t["purchases"]).collect())
-    assert visits[None] == 1 and visits[2] == 4
+    assert visits[None] == 1 and visits[12] == 3
 
 
 def test_purchase_gaps(t):
     gaps = {r["userid"]: (r["purchase_days"], r["longest_gap_days"]) for r in c.customer_purchase_gaps(t["purchases"]).collect()}
-    assert gaps == {1: (7, 583), 2: (4, 679), 3: (5, 741)}
+    assert gaps == {11: (5, 412), 12: (3, 237), 13: (5, 313)}
 
 
 def test_cohort_years_turn_on_the_anniversary(spark):
-    # Invented account signed up on 29 February, with purchases around its anniversaries.
-    t = commerce_tables(spark, sales=[(5, "2017-02-27", 1), (5, "2017-02-28", 2), (5, "2019-02-27", 3),
-                                      (5, "2019-02-28", 3), (5, "2016-02-01", 1)],
-                        users=[(5, d("2016-02-29")), (6, d("2016-06-01"))])
+    """The account starts on 29 February; purchases lie around its anniversaries."""
+    t = commerce_tables(spark, sales=[(15, "2017-02-27", 51), (15, "2017-02-28", 52), (15, "2019-02-27", 53),
+                                      (15, "2019-02-28", 53), (15, "2016-02-01", 51)],
+                        users=[(15, d("2016-02-29")), (16, d("2016-06-01"))])
     rows = [tuple(r) for r in c.cohort_spend_by_signup_year(t["app_users"], t["purchases"], t["products"]).collect()]
-    assert rows == [(2016, 1, 1, 980, 2), (2016, 2, 1, 870, 2), (2016, 3, 1, 330, 2)]
+    assert rows == [(2016, 1, 1, 43, 2), (2016, 2, 1, 128, 2), (2016, 3, 1, 77, 2)]

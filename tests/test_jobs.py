@@ -198,27 +198,25 @@ def test_results_do_not_depend_on_partitioning(odd):
 
 
 def test_commerce_load_reads_month_first_dates(spark, scratch_dir):
-    # Invented rows with month-first dates.
+    # Rows made up for the test; days over 12 show that the month comes first.
     src = os.path.join(scratch_dir, "csv")
     os.makedirs(src)
     files = {
-        "app_users": "userid,signup_date\n1,09-02-2014\n3,04-11-2014\n",
-        "gold_members": "userid,gold_signup_date\n1,09-22-2017\n3,04-21-2017\n",
-        "products": "product_id,product_name,price\n1,p1,980\n2,p2,870\n",
-        "purchases": "userid,created_date,product_id,recorded_at\n1,03-11-2016,1,2016-03-11 10:00:00\n"
-                     "3,,2,2016-12-15 08:00:00\n",
+        "app_users": "userid,signup_date\n70,10-31-2018\n71,02-05-2019\n72,12-24-2019\n",
+        "gold_members": "userid,gold_signup_date\n71,06-07-2020\n",
+        "products": "product_id,product_name,price\n900,p2,55\n901,p5,61\n",
+        "purchases": "userid,created_date,product_id,recorded_at\n72,01-02-2020,901,2020-01-02 07:30:00\n70,,900,2020-04-18 19:05:00\n",
     }
     for name, text in files.items():
         with open(os.path.join(src, f"{name}.csv"), "w", encoding="utf-8") as fh:
             fh.write(text)
     ingest.ensure_database(spark, "csv_load", os.path.join(scratch_dir, "csv_load.db"))
     counts = dict(tuple(r) for r in ingest.load_commerce_tables(spark, src, "csv_load", fmt="csv").collect())
-    assert counts == {"users": 2, "goldusers_signup": 2, "product": 2, "sales": 2}
+    assert counts == {"users": 3, "goldusers_signup": 1, "product": 2, "sales": 2}
     import datetime as dt
     sales = {tuple(r) for r in spark.table("csv_load.sales").collect()}
-    assert sales == {(1, dt.date(2016, 3, 11), 1), (3, None, 2)}
-    gold = {tuple(r) for r in spark.table("csv_load.goldusers_signup").collect()}
-    assert (1, dt.date(2017, 9, 22)) in gold
+    assert sales == {(72, dt.date(2020, 1, 2), 901), (70, None, 900)}
+    assert [tuple(r) for r in spark.table("csv_load.goldusers_signup").collect()] == [(71, dt.date(2020, 6, 7))]
 
 
 def test_no_window_sorts_raw_rows_of_a_customer(spark, data_root):
