@@ -173,6 +173,19 @@ def mix_by_source(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copie
             .select("doc_id", "source", "size", "source_size", "target", "taken"))
 
 
+def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
+    """The documents, with all their columns, each as often as the mix by source takes it.
+
+    Rows of one id and source are taken equally often. Ids and sources can be null.
+    """
+    copies = (mix_by_source(docs, weights, max_copies).where("taken > 0")
+              .select(F.col("doc_id").alias("id"), F.col("source").alias("of"), F.expr("int(taken / size)").alias("copies")).distinct())
+    # Columns of the table can have any name, so they travel as one.
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    return (rows.join(copies, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")))
+                .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
+
+
 def mix_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mixes all of ``documents``."""
     return mix_by_source(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("source")

@@ -2,7 +2,8 @@
 
 Rolling hashes of several n-gram lengths tell which words lie inside an n-gram that the text
 holds twice or more; the share of characters in such words, and in repeated lines, decides.
-All counts are over whole texts. A null or empty text has no words and fails the base rules.
+All counts are over whole texts. A null or empty text has no words and fails the base rules. Repeated rows are rated
+each by itself.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from podiumcart.llm import words as w
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
-#: Largest share of the characters in words that may lie in repeated n-grams, by n.
-MAX_COVERED = {5: 0.50, 7: 0.48, 10: 0.45}
+#: Largest share of the characters in words that may lie in repeated n-grams, by n. Good texts of one to a few
+#: paragraphs were measured to reach 0.28, 0.28 and 0.17.
+MAX_COVERED = {5: 0.35, 7: 0.33, 10: 0.25}
 #: The same for lines equal to an earlier line.
-MAX_LINE_COVERED = 0.40
-#: Symbols such as # and | per word.
+MAX_LINE_COVERED = 0.30
+#: Symbols such as # and | per word, for ``keep_varied`` only.
 MAX_SYMBOLS_PER_WORD = 0.10
 MIN_WORDS = 50
 
@@ -92,7 +94,6 @@ def measure(texts: pa.Array, max_covered: Mapping[int, float] = MAX_COVERED) ->
             cover = words.per_text(chars * covered_words(words, hashes, n)) / some
             gram_cover = np.maximum(gram_cover, cover)
             too_much |= cover > max_covered[n]
-    too_much |= n_symbols > MAX_SYMBOLS_PER_WORD * n_words
     failed = (n_words < MIN_WORDS) | (100 * n_repeat_words > 50 * n_words)
     return {"n_words": n_words, "word_chars": word_chars, "n_symbols": n_symbols,
             "n_dup_lines": words.per_text(again, text), "n_repeat_words": n_repeat_words,
@@ -110,12 +111,13 @@ def repetition_rules(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rate, f"doc_id long, {SCHEMA}")
 
 
-def keep_varied(docs: DataFrame) -> DataFrame:
-    """The documents that pass the rules, with all their columns."""
+def keep_varied(docs: DataFrame, max_symbols_per_word: float = MAX_SYMBOLS_PER_WORD) -> DataFrame:
+    """The documents that pass the rules and don't consist of symbols to a large part, with all their columns."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in w.slices(batches):
-            yield part.filter(pa.array(measure(part.column("text"))["kept"]))
+            found = measure(part.column("text"))
+            yield part.filter(pa.array(found["kept"] & (found["n_symbols"] <= max_symbols_per_word * found["n_words"])))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -67,14 +67,58 @@ def test_token_counts_equal_the_library(docs):
         assert r.n_tokens == len(library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids)
 
 
-def test_repetition_counts(docs):
-    texts = texts_of(docs)
-    for r in repetition.repetition_rules(docs).collect():
-        own = words(texts[r.doc_id])
-        often = Counter(zip(own, own[1:], own[2:]))
-        repeated = {i + k for i in range(len(own) - 2) if often[tuple(own[i:i + 3])] > 1 for k in range(3)}
-        assert (r.n_words, r.n_repeat_words) == (len(own), len(repeated))
-    assert repetition.keep_varied(docs).columns == docs.columns
+def repetition_by_hand(text):
+    """All columns from plain loops over words and lines."""
+    own, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
+    chars = sum(map(len, own))
+    again = [line for k, line in enumerate(lines) if line in lines[:k]]
+
+    def repeated(n):
+        often = Counter(tuple(own[k:k + n]) for k in range(len(own) - n + 1))
+        return {i + k for i in range(len(own) - n + 1) if often[tuple(own[i:i + n])] > 1 for k in range(n)}
+
+    failed = len(own) < 50 or 2 * len(repeated(3)) > len(own)
+    covered = any(sum(len(own[i]) for i in repeated(n)) > most * chars for n, most in repetition.MAX_COVERED.items())
+    covered |= sum(map(len, again)) > repetition.MAX_LINE_COVERED * chars
+    return (len(own), chars, sum(c in "#*$%&|<>" for c in text or ""), len(again), len(repeated(3)), failed, not failed and not covered)
+
+
+def test_repetition_equals_plain_loops(spark, docs):
+    plain = made_up(40, 70)
+    half = " ".join(plain.split()[:32])
+    texts = {**texts_of(docs), 100: f"{plain} {half}", 101: f"{plain}\n{half}\nnew\n{half}", 102: plain + " #" * 60, 103: "one two " * 60}
+    rows = repetition.repetition_rules(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    got = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed, r.kept) for r in rows}
+    assert got == {i: repetition_by_hand(t) for i, t in texts.items()}
+
+
+def test_coverage_alone_can_reject_a_text(spark):
+    """A passage of 20 words stands twice in 92: under half of all words, but too many of the characters."""
+    long = " ".join(f"repeatedword{i}" for i in range(20))
+    text = f"{' '.join(f'a{i}' for i in range(26))} {long} {' '.join(f'b{i}' for i in range(26))} {long}"
+    row = repetition.repetition_rules(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert not row.base_failed and not row.kept
+
+
+def test_symbols_matter_to_the_corpus_only(spark):
+    docs = spark.createDataFrame([(1, made_up(1, 80)), (2, " ".join(f"w{i} #" for i in range(80)))], "doc_id long, text string")
+    assert [r.kept for r in repetition.repetition_rules(docs).collect()] == [True, True]
+    assert [r.doc_id for r in repetition.keep_varied(docs).collect()] == [1]
+
+
+def test_corpus_with_any_extra_columns(spark):
+    names = ["id", "of", "copy", "copies", "row", "col", "taken", "size", "component", "kept", "words", "start"]
+    rows = [(i, made_up(i, 90), f"s{i % 2}", 9, *[f"{name}{i}" for name in names]) for i in range(12)]
+    rows += [(20, None, None, None, *names), (21, "", "s1", 0, *names), rows[3]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names))
+    for some in (docs, docs.limit(0)):
+        left = some
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, left, "").persist()
+            assert left.columns == docs.columns
+        assert all(r[4:] == rows[r.doc_id][4:] for r in left.collect())
+        assert corpus_pipeline.STAGES[-1][1](spark, left, "").count() == left.count()
+    assert {r.doc_id for r in corpus_pipeline.STAGES[0][1](spark, docs, "").collect()} == set(range(12))
 
 
 def test_near_copies_equal_all_pairs(docs):
