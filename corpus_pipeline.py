@@ -38,11 +38,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources have their target weights."""
-    # Rows of one id and source are taken equally often. Ids and sources can be null.
-    copies = (mixing.mix_by_source(docs).where("taken > 0")
-              .select(F.col("doc_id").alias("id"), F.col("source").alias("of"), F.expr("int(taken / size)").alias("copies")).distinct())
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    return mixing.take_mix(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
