@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumcart.functions.expressions import int_div, text_in, same_text
 from podiumcart.operators.sketches import THETA_LG_NOMINAL_ENTRIES
+from podiumcart.session import run_folder
 from podiumcart.sources.tables import Tables
 
 #: Values are counted in ranges of this many whole numbers, each sorted by itself.
@@ -40,7 +41,7 @@ def customer_rfm_scores(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
     Customers without an id or without any dated purchase are left out. Undated and identical
     purchases count. Spend takes every catalogue row of a product; unlisted products and null
-    prices add nothing.
+    prices add nothing. The customers' totals are stored first, since every score reads them all.
     """
     prices = products.groupBy("product_id").agg(F.sum("price").alias("price"))
     customers = (purchases.where(F.col("userid").isNotNull()).select("userid", "created_date", "product_id")
@@ -49,6 +50,9 @@ def customer_rfm_scores(purchases: DataFrame, products: DataFrame) -> DataFrame:
                                F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("spend"))
                           .where(F.col("last_date").isNotNull())
                           .withColumn("__day", F.unix_date("last_date").cast("bigint")))
+    path = run_folder(purchases.sparkSession, "customer_totals")
+    customers.write.parquet(path)
+    customers = purchases.sparkSession.read.schema(customers.schema).parquet(path)
     return customers.select("userid", "last_date", "purchases", "spend",
                             quantile_score(customers, "__day").alias("recency_score"),
                             quantile_score(customers, "purchases").alias("frequency_score"),

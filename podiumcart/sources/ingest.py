@@ -19,12 +19,21 @@ from podiumcart.sources import schemas
 from podiumcart.sources.tables import read_table
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV file or folder has values that run over several lines: such a line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_delivered(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Reads one delivered table with ``schema``; CSV keeps quotes, 'NA' and spaces as text."""
+    """Reads one delivered table with ``schema``; CSV keeps quotes, 'NA' and spaces as text.
+
+    A CSV file is split among tasks, unless a quoted value holds a line break: then one task reads the file.
+    """
     reader = spark.read.schema(schema)
     if fmt == "csv":
         reader = (reader.option("header", True).option("quote", '"').option("escape", '"')
-                        .option("multiLine", True).option("mode", "FAILFAST")
+                        .option("multiLine", has_quoted_line_breaks(spark, path)).option("mode", "FAILFAST")
                         .option("nullValue", None).option("emptyValue", "")
                         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
         return reader.csv(path)

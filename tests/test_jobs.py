@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 from collections import Counter
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from podiumcart.streaming import feeds
 from podiumcart.plans import commerce, games, incremental, quality, expected_sql, reports
-from podiumcart.sources import ingest
+from podiumcart.sources import ingest, schemas
 from podiumcart.sources.tables import Tables
 from tests.compare import duckdb_rows
 
@@ -197,6 +198,23 @@ def test_results_do_not_depend_on_partitioning(odd):
         assert bag(fn(spread, odd.gold_members)) == bag(fn(odd.purchases, odd.gold_members))
 
 
+def test_csv_is_split_among_tasks_unless_values_span_lines(spark, scratch_dir):
+    """All rows are made up for the test."""
+    rows = [(f"N{i}", f'Region "{i}", north') for i in range(4000)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, notes in (("plain", "one line"), ("broken", "two\nlines")):
+            path = os.path.join(scratch_dir, f"{name}.csv")
+            with open(path, "w", encoding="utf-8", newline="") as fh:
+                csv.writer(fh, lineterminator="\n").writerows([("noc", "region", "notes"), *[(a, b, notes) for a, b in rows]])
+            table = ingest.read_delivered(spark, path, schemas.NOC_REGIONS, "csv")
+            assert bag(table) == Counter((a, b, notes) for a, b in rows)
+            tasks = table.select(F.spark_partition_id()).distinct().count()
+            assert tasks == 1 if name == "broken" else tasks > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_commerce_load_reads_month_first_dates(spark, scratch_dir):
     # Rows made up for the test; days over 12 show that the month comes first.
     src = os.path.join(scratch_dir, "csv")
