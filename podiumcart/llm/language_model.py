@@ -1,15 +1,18 @@
 """Language-model scores of whole texts: a hashed maximum-entropy model, and unigram counts beside it.
 
-The probability of a token is that of its class after the tokens before it, times its share within
-the class. The most frequent words are classes of their own; other words share a class by their last
-letters, which go with language and part of speech. The class has a softmax over features of the
-context: the last word, the one before it (a skip feature) and the pair of their classes. Features
-are hashed into a weight matrix of fixed size. Every Spark task runs gradient updates on its share of
-all training texts, and the weights are averaged over tasks by the number of tokens.
+The probability of a token is that of its class after the tokens before it, times that of the word within the
+class, after the same tokens. The most frequent words are classes of their own; other words share a class by their
+last letters, which go with language and part of speech. Both steps have a softmax over features of the context: the last word,
+the one before it (a skip feature), and the pair of their classes or the token's own class. The words of a class are
+dealt over CELLS outputs by their hash, and words of one output share its probability by how often they occur.
+
+Features are hashed into weight matrices that grow with the vocabulary. Every Spark task runs gradient updates on its
+share of all training texts. Shares have about the same size however the table is stored, and a feature's weights
+are averaged by how often each task saw it.
 
 Words are counted over all training texts. Blocks of documents get back only counts that differ
 from their own, so the vocabulary never has to fit in one place. A null text counts as empty and has
-only its end token. Rows without an id are scored like any other.
+only its end token. Rows without an id are scored like any other, and repeated rows each by itself.
 """
 
 from __future__ import annotations
@@ -26,11 +29,14 @@ from podiumcart.llm import words as w
 from podiumcart.llm.samples import fold
 from podiumcart.session import run_folder
 
-BLOCK_DOCS = 4096
+#: Texts of about this many characters are scored together, and learned from by one task.
+BLOCK_CHARS = 1 << 24
+SHARE_CHARS = 1 << 25
 FREQUENT, ENDINGS = 24, 40
 CLASSES = FREQUENT + ENDINGS
-BUCKETS = 1 << 13
-ROWS = 2 * BUCKETS + (CLASSES + 1) ** 2
+CELLS = CLASSES  # outputs for the words of a class; both steps use matrices of the same shape
+#: Hashed rows for each word feature: a 64th of the vocabulary, within these powers of two.
+BUCKET_BITS = 10, 16
 BATCH, RATE = 4096, 0.5
 END = np.uint64(0x5E4D)  # the end token's hash
 
@@ -58,16 +64,22 @@ class Tokens:
         at = np.minimum(np.searchsorted(frequent, self.hash), len(frequent) - 1)
         return np.where(frequent[at] == self.hash, at, FREQUENT + self.ending)
 
-    def contexts(self, classes: np.ndarray) -> np.ndarray:
-        """Rows of the weight matrix for the features before each token."""
-        before = [np.zeros(len(self.hash), np.uint64), np.zeros(len(self.hash), np.uint64)]
-        kinds = [np.full(len(self.hash), CLASSES), np.full(len(self.hash), CLASSES)]
+    def cells(self) -> np.ndarray:
+        """The output of each token among the words of its class."""
+        return (self.hash >> np.uint64(20) & np.uint64(CELLS - 1)).astype(np.int64)
+
+    def contexts(self, classes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of both weight matrices for the features before each token: for its class, and for its word."""
+        before = np.zeros((2, len(self.hash)), np.uint64)
+        kinds = np.full((2, len(self.hash)), CLASSES)
         for back in (1, 2):
             same = np.flatnonzero(self.text[back:] == self.text[:-back]) + back
             before[back - 1][same] = self.hash[same - back]
             kinds[back - 1][same] = classes[same - back]
-        return np.stack([(before[0] % np.uint64(BUCKETS)).astype(np.int64), (before[1] % np.uint64(BUCKETS)).astype(np.int64) + BUCKETS,
-                         2 * BUCKETS + kinds[0] * (CLASSES + 1) + kinds[1]])
+        own = w.mix(classes.astype(np.uint64) + np.uint64(1))
+        of_class, of_word = ((x % np.uint64(buckets)).astype(np.int64) for x in (before, w.mix(before ^ own)))
+        return (np.stack([of_class[0], of_class[1] + buckets, 2 * buckets + kinds[0] * (CLASSES + 1) + kinds[1]]),
+                np.stack([of_word[0], of_word[1] + buckets, 2 * buckets + classes]))
 
 
 def class_powers(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,50 +92,50 @@ def class_powers(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.
     return powers, powers.sum(axis=1)
 
 
-def update(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
+def update(weights: np.ndarray, squares: np.ndarray, times: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient update on a batch of tokens, with a rate that falls where a weight row has moved much."""
     miss, total = class_powers(weights, rows)
     miss /= total[:, None]
     miss[np.arange(len(classes)), classes] -= 1
     for own in rows:
-        order = np.argsort(own.astype(np.uint16), kind="stable")  # ROWS fits
+        order = np.argsort(own.astype(np.uint16 if len(weights) <= 1 << 16 else np.int64), kind="stable")
         first = np.flatnonzero(np.diff(own[order], prepend=-1))
         # Numpy sums rows of complex numbers, two floats each, three times as fast.
         slope = np.add.reduceat(np.take(miss, order, axis=0).view(np.complex64), first, axis=0).view(np.float32)
         hit = own[order[first]]
+        times[hit] += np.diff(first, append=len(own))
         squares[hit] += np.square(slope).mean(axis=1)
         weights[hit] -= RATE * slope / (np.sqrt(squares[hit])[:, None] + 1.0)
 
 
-def fit_classes(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """The weight matrix, trained on all ``docs``."""
+def fit(docs: DataFrame, frequent: np.ndarray, buckets: int) -> np.ndarray:
+    """The weight matrices for classes and for words, trained on all ``docs``."""
+    shape = (2, 2 * buckets + (CLASSES + 1) ** 2, CLASSES)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares = np.zeros((ROWS, CLASSES), np.float32), np.zeros(ROWS, np.float32)
-        seen = 0
+        weights = np.zeros(shape, np.float32)
+        squares, times = np.zeros((2, *shape[:2]), np.float32)
         for part in w.slices(batches):
             tokens = Tokens.of(part.column("text"))
             classes = tokens.classes(frequent)
-            rows = tokens.contexts(classes)
-            for at in range(0, len(classes), BATCH):
-                update(weights, squares, rows[:, at:at + BATCH], classes[at:at + BATCH])
-            seen += len(classes)
-        if seen:
-            yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": pa.array([weights.tobytes()], pa.binary())})
-
-    def weigh(row) -> tuple[int, np.ndarray]:
-        return row.seen, np.frombuffer(row.weights, np.float32).reshape(ROWS, CLASSES)
-
-    def average(one: tuple, two: tuple) -> tuple[int, np.ndarray]:
-        total = one[0] + two[0]
-        return total, one[1] * np.float32(one[0] / total) + two[1] * np.float32(two[0] / total)
-
-    none = (0, None)
-    merge = lambda one, two: two if not one[0] else one if not two[0] else average(one, two)
-    models = docs.select("text").mapInArrow(train, "seen long, weights binary").rdd
-    # Merged on executors in a tree, so that the driver gets a few matrices however many tasks there were.
-    seen, weights = models.map(weigh).treeAggregate(none, merge, merge, depth=3)
-    return weights if seen else np.zeros((ROWS, CLASSES), np.float32)
+            shared = classes >= FREQUENT  # a frequent word is all of its class
+            of_class, of_word = tokens.contexts(classes, buckets)
+            for k, (rows, outputs) in enumerate(((of_class, classes), (of_word[:, shared], tokens.cells()[shared]))):
+                for at in range(0, len(outputs), BATCH):
+                    update(weights[k], squares[k], times[k], rows[:, at:at + BATCH], outputs[at:at + BATCH])
+        if times.any():
+            weights *= times[:, :, None]
+            yield pa.RecordBatch.from_pydict({"weights": pa.array([weights.tobytes()], pa.binary()), "times": pa.array([times.tobytes()], pa.binary())})
+
+    def add(one: tuple, two: tuple) -> tuple:
+        return two if one is None else one if two is None else (one[0] + two[0], one[1] + two[1])
+
+    models = docs.select("text").mapInArrow(train, "weights binary, times binary").rdd
+    # Summed on executors in a tree, so that the driver gets a few matrices however many tasks there were.
+    found = models.map(lambda row: tuple(np.frombuffer(x, np.float32) for x in row)).treeAggregate(None, add, add, depth=3)
+    if found is None:
+        return np.zeros(shape, np.float32)
+    return found[0].reshape(shape) / np.maximum(found[1].reshape(shape[:2]), 1)[:, :, None]
 
 
 def language_model(docs: DataFrame, learn: Column) -> DataFrame:
@@ -133,7 +145,8 @@ def language_model(docs: DataFrame, learn: Column) -> DataFrame:
     counts. Only rows for which ``learn`` holds are learned from.
     """
     spark = docs.sparkSession
-    blocks = 1 + docs.count() // BLOCK_DOCS
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = 1 + chars // BLOCK_CHARS
     docs = docs.select("doc_id", "text", learn.alias("learn"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
 
     def count(block: pa.Table) -> pa.Table:
@@ -154,14 +167,17 @@ def language_model(docs: DataFrame, learn: Column) -> DataFrame:
     frequent = np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
     totals = {r.word: r.total for r in top}
     own = np.array([[totals[int(h)], 1] for h in frequent.view(np.int64)], float).reshape(-1, 2)
-    rest = vocabulary.where((F.col("total") > 0) & ~F.col("word").isin(list(totals))).groupBy("ending").agg(
+    cell = F.shiftrightunsigned("word", 20).bitwiseAND(F.lit(CELLS - 1)).cast("int").alias("cell")
+    rest = vocabulary.where((F.col("total") > 0) & ~F.col("word").isin(list(totals))).groupBy("ending", cell).agg(
         F.sum("total").alias("n"), F.count("*").alias("v")).collect()
-    sizes = np.zeros((CLASSES, 2))  # tokens and distinct words of each class
-    sizes[:len(own)] = own
+    sizes = np.zeros((CLASSES, CELLS, 2))  # tokens and distinct words of each output
+    sizes[:len(own)] = own[:, None]
     for r in rest:
-        sizes[FREQUENT + r.ending] = r.n, r.v
-    n, v = (int(x) for x in sizes.sum(axis=0))
-    weights = spark.sparkContext.broadcast(fit_classes(docs.where("learn"), frequent))  # ROWS x CLASSES numbers
+        sizes[FREQUENT + r.ending, r.cell] = r.n, r.v
+    n, v = sum(totals.values()) + sum(r.n for r in rest), len(totals) + sum(r.v for r in rest)
+    buckets = 1 << min(max(int(v // 64).bit_length(), BUCKET_BITS[0]), BUCKET_BITS[1])
+    share = docs.where("learn").coalesce(int(1 + chars // SHARE_CHARS))
+    weights = spark.sparkContext.broadcast(fit(share, frequent, buckets))  # at most 2 x 135,297 rows
 
     def score(block: pa.Table, others: pa.Table) -> pa.Table:
         tokens = Tokens.of(block["text"].combine_chunks())
@@ -170,13 +186,14 @@ def language_model(docs: DataFrame, learn: Column) -> DataFrame:
         counts[np.searchsorted(known, others["word"].to_numpy().view(np.uint64))] = others["total"].to_numpy()
         counts = counts[number]
         classes = tokens.classes(frequent)
-        odds = np.zeros(len(classes))
-        rows = tokens.contexts(classes)
-        for at in range(0, len(classes), BATCH):
-            part = classes[at:at + BATCH]
-            powers, total = class_powers(weights.value, rows[:, at:at + BATCH])
-            odds[at:at + BATCH] = np.log(np.maximum(powers[np.arange(len(part)), part], 1e-30) / total)
-        size = sizes[classes]
+        odds, cells = np.zeros(len(classes)), tokens.cells()
+        steps = zip(weights.value, tokens.contexts(classes, buckets), (classes, cells), (np.arange(len(classes)), np.flatnonzero(classes >= FREQUENT)))
+        for matrix, rows, outputs, some in steps:
+            for at in range(0, len(some), BATCH):
+                part = some[at:at + BATCH]
+                powers, total = class_powers(matrix, rows[:, part])
+                odds[part] += np.log(np.maximum(powers[np.arange(len(part)), outputs[part]], 1e-30) / total)
+        size = sizes[classes, cells]
         within = np.log10((counts + 0.5) / (size[:, 0] + 0.5 * (size[:, 1] + 1)))
         per_text = lambda x: np.bincount(tokens.text, x, block.num_rows)
         return pa.table({

@@ -200,11 +200,29 @@ def test_corpus_mix_takes_rows_of_one_id_or_none_as_often_as_planned(spark):
     assert Counter(r.doc_id for r in once) == {1: 1, None: 1, 2: 1, 3: 1}
 
 
-def test_language_model_counts_and_beats_unigrams(docs):
-    rows = language_model.language_model(docs, F.col("doc_id") % 2 == 0).collect()
-    texts = texts_of(docs)
-    assert {r.doc_id: r.n_tokens for r in rows} == {i: len(words(t)) + 1 for i, t in texts.items()}
-    assert all(np.isfinite([r.score, r.base_score]).all() for r in rows)
+def test_language_model_base_equals_plain_counts(docs):
+    texts = {i: [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in words(t)] + [None] for i, t in texts_of(docs).items()}
+    counts = Counter(x for i, own in texts.items() if i % 2 == 0 for x in own)
+    total, known = sum(counts.values()), len(counts)
+    for r in language_model.language_model(docs, F.col("doc_id") % 2 == 0).collect():
+        own = texts[r.doc_id]
+        base = sum(np.log10((counts[x] + 0.5) / (total + 0.5 * (known + 1))) for x in own)
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id % 2 == 1, len(own), sum(x in counts for x in own), total)
+        assert r.base_score == pytest.approx(base) and r.score < 0
+
+
+def test_language_model_learns_order_however_the_table_is_stored(spark):
+    """Words follow each other in fixed pairs; counts alone can't tell which comes next."""
+    rng = random.Random(7)
+    pairs = [(made_up(i, 1).strip(), made_up(900 + i, 1).strip()) for i in range(60)]
+    texts = [(i, " ".join(" ".join(rng.choice(pairs)) for _ in range(100))) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = []
+    for parts in (1, 64):
+        rows = language_model.language_model(docs.repartition(parts), F.col("doc_id") % 5 != 1).where("held_out")
+        found.append(rows.agg(F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first())
+    assert all(score > base + 0.5 for score, base in found)
+    assert abs(found[0][0] - found[1][0]) < 0.02
 
 
 def test_toxic_and_good_texts_are_told_apart(spark):
