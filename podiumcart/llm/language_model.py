@@ -30,12 +30,12 @@ from podiumcart.llm.samples import fold
 from podiumcart.session import run_folder
 
 #: Texts of about this many characters are scored together, and learned from by one task.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 12_000_000
 SHARE_CHARS = 1 << 25
 FREQUENT, ENDINGS = 24, 40
 CLASSES = FREQUENT + ENDINGS
 CELLS = CLASSES  # outputs for the words of a class; both steps use matrices of the same shape
-#: Hashed rows for each word feature: a 64th of the vocabulary, within these powers of two.
+#: Hashed rows for each word feature: a 128th of the vocabulary, within these powers of two.
 BUCKET_BITS = 10, 16
 BATCH, RATE = 4096, 0.5
 END = np.uint64(0x5E4D)  # the end token's hash
@@ -175,7 +175,7 @@ def language_model(docs: DataFrame, learn: Column) -> DataFrame:
     for r in rest:
         sizes[FREQUENT + r.ending, r.cell] = r.n, r.v
     n, v = sum(totals.values()) + sum(r.n for r in rest), len(totals) + sum(r.v for r in rest)
-    buckets = 1 << min(max(int(v // 64).bit_length(), BUCKET_BITS[0]), BUCKET_BITS[1])
+    buckets = 1 << min(max(int(v // 128).bit_length(), BUCKET_BITS[0]), BUCKET_BITS[1])
     share = docs.where("learn").coalesce(int(1 + chars // SHARE_CHARS))
     weights = spark.sparkContext.broadcast(fit(share, frequent, buckets))  # at most 2 x 135,297 rows
 
