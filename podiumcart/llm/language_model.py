@@ -38,6 +38,7 @@ CELLS = CLASSES  # outputs for the words of a class; both steps use matrices of
 #: Hashed rows for each word feature: a 128th of the vocabulary, within these powers of two.
 BUCKET_BITS = 10, 16
 BATCH, RATE = 4096, 0.5
+PART = 1 << 17  # tokens whose features are held at once
 END = np.uint64(0x5E4D)  # the end token's hash
 
 
@@ -82,6 +83,21 @@ class Tokens:
                 np.stack([of_word[0], of_word[1] + buckets, 2 * buckets + classes]))
 
 
+    def steps(self, frequent: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Both choices for up to BATCH tokens at a time: which, where the tokens are, rows of weights, and outputs."""
+        for low in range(0, len(self.hash), PART):
+            first = max(0, low - 2)  # the context of the part's first tokens
+            part = Tokens(*(x[first:low + PART] for x in (self.hash, self.text, self.ending)))
+            classes, skip = part.classes(frequent), low - first
+            contexts, some = part.contexts(classes, buckets), np.arange(skip, len(classes))
+            # A frequent word is all of its class.
+            for k, at, outputs in ((0, some, classes), (1, some[classes[skip:] >= FREQUENT], part.cells())):
+                rows = contexts[k]
+                for here in np.split(at, range(BATCH, len(at), BATCH)):
+                    if len(here):
+                        yield k, here + first, rows[:, here], outputs[here]
+
+
 def class_powers(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The odds of all classes after each context, and their sums."""
     powers = np.take(weights, rows[0], axis=0)
@@ -115,14 +131,10 @@ def fit(docs: DataFrame, frequent: np.ndarray, buckets: int) -> np.ndarray:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(shape, np.float32)
         squares, times = np.zeros((2, *shape[:2]), np.float32)
-        for part in w.slices(batches):
+        for part in w.slices(batches, max_bytes=1 << 20):
             tokens = Tokens.of(part.column("text"))
-            classes = tokens.classes(frequent)
-            shared = classes >= FREQUENT  # a frequent word is all of its class
-            of_class, of_word = tokens.contexts(classes, buckets)
-            for k, (rows, outputs) in enumerate(((of_class, classes), (of_word[:, shared], tokens.cells()[shared]))):
-                for at in range(0, len(outputs), BATCH):
-                    update(weights[k], squares[k], times[k], rows[:, at:at + BATCH], outputs[at:at + BATCH])
+            for k, _, rows, outputs in tokens.steps(frequent, buckets):
+                update(weights[k], squares[k], times[k], rows, outputs)
         if times.any():
             weights *= times[:, :, None]
             yield pa.RecordBatch.from_pydict({"weights": pa.array([weights.tobytes()], pa.binary()), "times": pa.array([times.tobytes()], pa.binary())})
@@ -186,14 +198,11 @@ def language_model(docs: DataFrame, learn: Column) -> DataFrame:
         counts[np.searchsorted(known, others["word"].to_numpy().view(np.uint64))] = others["total"].to_numpy()
         counts = counts[number]
         classes = tokens.classes(frequent)
-        odds, cells = np.zeros(len(classes)), tokens.cells()
-        steps = zip(weights.value, tokens.contexts(classes, buckets), (classes, cells), (np.arange(len(classes)), np.flatnonzero(classes >= FREQUENT)))
-        for matrix, rows, outputs, some in steps:
-            for at in range(0, len(some), BATCH):
-                part = some[at:at + BATCH]
-                powers, total = class_powers(matrix, rows[:, part])
-                odds[part] += np.log(np.maximum(powers[np.arange(len(part)), outputs[part]], 1e-30) / total)
-        size = sizes[classes, cells]
+        odds = np.zeros(len(classes))
+        for k, at, rows, outputs in tokens.steps(frequent, buckets):
+            powers, total = class_powers(weights.value[k], rows)
+            odds[at] += np.log(np.maximum(powers[np.arange(len(at)), outputs], 1e-30) / total)
+        size = sizes[classes, tokens.cells()]
         within = np.log10((counts + 0.5) / (size[:, 0] + 0.5 * (size[:, 1] + 1)))
         per_text = lambda x: np.bincount(tokens.text, x, block.num_rows)
         return pa.table({
