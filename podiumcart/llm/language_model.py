@@ -7,8 +7,8 @@ the one before it (a skip feature), and the pair of their classes or the token's
 dealt over CELLS outputs by their hash, and words of one output share its probability by how often they occur.
 
 Features are hashed into weight matrices that grow with the vocabulary. Every Spark task runs gradient updates on its
-share of all training texts. Shares have about the same size however the table is stored, and a feature's weights
-are averaged by how often each task saw it.
+share of all training texts. Small partitions are learned from together, and a feature's weights are averaged
+by how often each task saw it.
 
 Words are counted over all training texts. Blocks of documents get back only counts that differ
 from their own, so the vocabulary never has to fit in one place. A null text counts as empty and has
@@ -30,7 +30,7 @@ from podiumcart.llm.samples import fold
 from podiumcart.session import run_folder
 
 #: Texts of about this many characters are scored together, and learned from by one task.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 7_000_000
 SHARE_CHARS = 1 << 25
 FREQUENT, ENDINGS = 24, 40
 CLASSES = FREQUENT + ENDINGS
@@ -188,7 +188,9 @@ def language_model(docs: DataFrame, learn: Column) -> DataFrame:
         sizes[FREQUENT + r.ending, r.cell] = r.n, r.v
     n, v = sum(totals.values()) + sum(r.n for r in rest), len(totals) + sum(r.v for r in rest)
     buckets = 1 << min(max(int(v // 128).bit_length(), BUCKET_BITS[0]), BUCKET_BITS[1])
-    share = docs.where("learn").coalesce(int(1 + chars // SHARE_CHARS))
+    share, tasks = docs.where("learn"), int(1 + chars // SHARE_CHARS)
+    if share.rdd.getNumPartitions() > 2 * tasks:
+        share = share.coalesce(tasks)
     weights = spark.sparkContext.broadcast(fit(share, frequent, buckets))  # at most 2 x 135,297 rows
 
     def score(block: pa.Table, others: pa.Table) -> pa.Table:
