@@ -35,7 +35,7 @@ SHARE_CHARS = 1 << 25
 FREQUENT, ENDINGS = 24, 40
 CLASSES = FREQUENT + ENDINGS
 CELLS = CLASSES  # outputs for the words of a class; both steps use matrices of the same shape
-#: Hashed rows for each word feature: a 128th of the vocabulary, within these powers of two.
+#: Hashed rows for each word feature: a 256th of the vocabulary, within these powers of two.
 BUCKET_BITS = 10, 16
 BATCH, RATE = 4096, 0.5
 PART = 1 << 17  # tokens whose features are held at once
@@ -139,15 +139,24 @@ def fit(docs: DataFrame, frequent: np.ndarray, buckets: int) -> np.ndarray:
             weights *= times[:, :, None]
             yield pa.RecordBatch.from_pydict({"weights": pa.array([weights.tobytes()], pa.binary()), "times": pa.array([times.tobytes()], pa.binary())})
 
-    def add(one: tuple, two: tuple) -> tuple:
-        return two if one is None else one if two is None else (one[0] + two[0], one[1] + two[1])
-
-    models = docs.select("text").mapInArrow(train, "weights binary, times binary").rdd
-    # Summed on executors in a tree, so that the driver gets a few matrices however many tasks there were.
-    found = models.map(lambda row: tuple(np.frombuffer(x, np.float32) for x in row)).treeAggregate(None, add, add, depth=3)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for row in zip(*(batch.column(c) for c in ("weights", "times"))):
+                found = [np.frombuffer(x.as_buffer(), np.float32) for x in row]
+                total = [a + b for a, b in zip(total, found)] if total else found
+        if total:
+            yield pa.RecordBatch.from_pydict({c: pa.array([x.tobytes()], pa.binary()) for c, x in zip(("weights", "times"), total)})
+
+    # Matrices are stored and then summed in two steps on executors, so that the driver gets one however many tasks there were.
+    schema, path = "weights binary, times binary", run_folder(docs.sparkSession, "weights")
+    docs.select("text").mapInArrow(train, schema).write.parquet(path)
+    stored = docs.sparkSession.read.schema(schema).parquet(path)
+    found = stored.repartition(1 + int(docs.rdd.getNumPartitions() ** 0.5)).mapInArrow(add, schema).repartition(1).mapInArrow(add, schema).first()
     if found is None:
         return np.zeros(shape, np.float32)
-    return found[0].reshape(shape) / np.maximum(found[1].reshape(shape[:2]), 1)[:, :, None]
+    weights, times = (np.frombuffer(x, np.float32) for x in found)
+    return weights.reshape(shape) / np.maximum(times.reshape(shape[:2]), 1)[:, :, None]
 
 
 def language_model(docs: DataFrame, learn: Column) -> DataFrame:
@@ -187,7 +196,7 @@ def language_model(docs: DataFrame, learn: Column) -> DataFrame:
     for r in rest:
         sizes[FREQUENT + r.ending, r.cell] = r.n, r.v
     n, v = sum(totals.values()) + sum(r.n for r in rest), len(totals) + sum(r.v for r in rest)
-    buckets = 1 << min(max(int(v // 128).bit_length(), BUCKET_BITS[0]), BUCKET_BITS[1])
+    buckets = 1 << min(max(int(v // 256).bit_length(), BUCKET_BITS[0]), BUCKET_BITS[1])
     share, tasks = docs.where("learn"), int(1 + chars // SHARE_CHARS)
     if share.rdd.getNumPartitions() > 2 * tasks:
         share = share.coalesce(tasks)
