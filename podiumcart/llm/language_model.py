@@ -135,28 +135,24 @@ def fit(docs: DataFrame, frequent: np.ndarray, buckets: int) -> np.ndarray:
             tokens = Tokens.of(part.column("text"))
             for k, _, rows, outputs in tokens.steps(frequent, buckets):
                 update(weights[k], squares[k], times[k], rows, outputs)
-        if times.any():
-            weights *= times[:, :, None]
-            yield pa.RecordBatch.from_pydict({"weights": pa.array([weights.tobytes()], pa.binary()), "times": pa.array([times.tobytes()], pa.binary())})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for row in zip(*(batch.column(c) for c in ("weights", "times"))):
-                found = [np.frombuffer(x.as_buffer(), np.float32) for x in row]
-                total = [a + b for a, b in zip(total, found)] if total else found
-        if total:
-            yield pa.RecordBatch.from_pydict({c: pa.array([x.tobytes()], pa.binary()) for c, x in zip(("weights", "times"), total)})
-
-    # Matrices are stored and then summed in two steps on executors, so that the driver gets one however many tasks there were.
-    schema, path = "weights binary, times binary", run_folder(docs.sparkSession, "weights")
-    docs.select("text").mapInArrow(train, schema).write.parquet(path)
-    stored = docs.sparkSession.read.schema(schema).parquet(path)
-    found = stored.repartition(1 + int(docs.rdd.getNumPartitions() ** 0.5)).mapInArrow(add, schema).repartition(1).mapInArrow(add, schema).first()
-    if found is None:
-        return np.zeros(shape, np.float32)
-    weights, times = (np.frombuffer(x, np.float32) for x in found)
-    return weights.reshape(shape) / np.maximum(times.reshape(shape[:2]), 1)[:, :, None]
+        for k, (matrix, seen) in enumerate(zip(weights, times)):
+            rows = np.flatnonzero(seen)
+            for some in np.split(rows, range(BATCH, len(rows), BATCH)):
+                flat = pa.array((matrix[some] * seen[some, None]).ravel())
+                yield pa.RecordBatch.from_pydict({
+                    "step": np.full(len(some), k, np.int32), "row": some.astype(np.int32), "times": seen[some],
+                    "weights": pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * CLASSES, flat)})
+
+    # Spark sums the matrices row by row, so that no task or driver holds those of several tasks. Rows are dealt out
+    # before they are summed, as floats: sums by task would be longer and no fewer.
+    means = [(F.sum(F.col("weights")[c]) / F.sum("times")).cast("float") for c in range(CLASSES)]
+    found = (docs.select("text").mapInArrow(train, "step int, row int, times float, weights array<float>")
+             .repartition("step", "row").groupBy("step", "row").agg(F.array(*means).alias("weights")).toArrow())
+    weights = np.zeros(shape, np.float32)
+    if found.num_rows:
+        rows = found["weights"].combine_chunks().flatten().to_numpy()
+        weights[found["step"].to_numpy(), found["row"].to_numpy()] = rows.reshape(-1, CLASSES)
+    return weights
 
 
 def language_model(docs: DataFrame, learn: Column) -> DataFrame:
