@@ -88,6 +88,11 @@ def test_one_corrected_row_changes_only_its_entry(odd, scratch_dir):
     assert merged == bag(odd.athlete_events.where(~same).unionByName(one))
 
 
+def test_pairs_of_first_days_are_not_shuffled(odd):
+    above, join, _ = plan_text(commerce.first_purchase_by_join(odd.purchases)).partition("Join")
+    assert join and "Exchange" not in above
+
+
 def test_stream_reads_a_table_that_is_a_folder(spark, odd, scratch_dir):
     folder = os.path.join(scratch_dir, "delivery")
     odd.purchases.repartition(3).write.parquet(os.path.join(folder, "purchases.parquet"))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from podiumcart.operators import pairing
 from podiumcart.operators.aggregates import present_in_all, tally
 from podiumcart.operators.numbering import expand_multiplicity, number_rows
 from podiumcart.operators.ranking import rows_at_extreme, top_k_with_ties
@@ -146,3 +147,13 @@ def test_heavy_hitters_with_one_dominant_item(spark):
 def test_heavy_hitters_finds_more_than_a_thousand_items(spark):
     df = spark.range(6000).selectExpr("id % 1500 as p")
     assert heavy_hitters(df, "p", "n", min_share=0.0005).count() == 1500
+
+
+def test_all_pairs_of_a_key_meet_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "LEFT_BLOCK", 3)
+    monkeypatch.setattr(pairing, "RIGHT_BLOCK", 4)
+    left = [(i, i % 3 or None) for i in range(20)]
+    right = [(1, None, 2), (1, 7, 11), (1, 8, 1), (2, 7, 3), (None, 7, 2), (5, 7, 1)]
+    out = pairing.pair_all(spark.createDataFrame(left, "id long, k long"), spark.createDataFrame(right, "k long, v long, n long"), "k", "v", "n")
+    assert out.columns == ["id", "k", "v"]
+    assert Counter(map(tuple, out.collect())) == Counter((i, k, v) for i, k in left for key, v, n in right if k is not None and k == key for _ in range(n))
