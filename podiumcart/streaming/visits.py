@@ -7,28 +7,34 @@ returns its result table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from podiumcart.session import run_folder
 from podiumcart.sources import schemas
 from podiumcart.sources.tables import Tables
-from podiumcart.streaming.feeds import ON_TIME_DAYS, is_on_time, keep_totals, read_feed
+from podiumcart.streaming.feeds import is_on_time, keep_totals, read_feed
 
 
-def add_batches(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Adds every micro-batch to a table as a folder of its own, which a repeated micro-batch replaces.
+def add_batches(stream: DataFrame, table_dir: str, checkpoint_dir: str, schema: str | StructType | None = None,
+                change: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch) -> DataFrame:
+    """Adds what ``change`` makes of every micro-batch to a table as a folder of its own, which a repeated micro-batch replaces.
 
-    A new checkpoint numbers its batches anew, so it needs a new table.
+    ``schema`` is that of the table, by default the stream's. A new checkpoint numbers its batches anew, so it
+    needs a new table.
     """
     spark = stream.sparkSession
-    spark.createDataFrame([], stream.schema).write.mode("ignore").parquet(f"{table_dir}/batch=-1")
+    empty = spark.createDataFrame([], schema or stream.schema)
+    empty.write.mode("ignore").parquet(f"{table_dir}/batch=-1")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        change(batch, batch_id).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
     stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
-    return spark.read.schema(stream.schema).parquet(table_dir).select(*stream.columns)
+    return spark.read.schema(empty.schema).parquet(table_dir).select(*empty.columns)
 
 
 def keep_late_rows(feed: DataFrame, late_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -57,27 +63,45 @@ def purchase_sessions_stream(spark: SparkSession, source_dir: str, table_dir: st
     return keep_totals(sessions, table_dir, checkpoint_dir, lambda rows: rows.select("userid", "first_date", "last_date", "purchases"))
 
 
+ORDER = "userid long, product_id long, created_date date"
+
+
+def repeats(orders: DataFrame, days: int) -> DataFrame:
+    """Pairs of orders of one product by one customer, the second 1 to ``days`` days after the first.
+
+    Orders meet by period of ``days`` days, so that a long history is never compared with itself as a whole.
+    """
+    def named(name: str, *periods: Column) -> DataFrame:
+        return orders.select("userid", "product_id", F.col("created_date").alias(f"{name}_date"), F.col("batch").alias(f"{name}_batch"),
+                             F.explode(F.array(*periods)).alias("period"))
+
+    period = F.floor(F.unix_date("created_date") / days)
+    # The second order falls into the period of the first or the next one.
+    return (named("first", period).join(named("repeat", period, period - 1), ["userid", "product_id", "period"])
+            .where(F.date_diff("repeat_date", "first_date").between(1, days)))
+
+
 def repeat_orders_stream(spark: SparkSession, source_dir: str, table_dir: str, late_dir: str, checkpoint_dir: str,
                          days: int = 30, max_files: int | None = None) -> DataFrame:
     """Pairs of purchases of one product by one customer, the second 1 to ``days`` days after the first.
 
-    The feed is joined with itself over that interval. A purchase on time arrives less than ON_TIME_DAYS days after its day
-    begins, so the watermark trails the latest day by as much: purchases leave the state once no partner can come, and
-    none is dropped before. This holds for feeds in order of arrival.
+    Every micro-batch stores its purchases beside the checkpoint, and is paired with all those stored so far that are near
+    enough in time. Purchases can arrive in any order. A micro-batch repeated after a stop replaces what it had stored.
     """
-    def feed() -> DataFrame:
-        known = read_feed(spark, source_dir, schemas.PURCHASES, max_files_per_trigger=max_files)
-        return known.where("userid is not null and created_date is not null and product_id is not null")
-
-    def orders(date: str, time: str) -> DataFrame:
-        return (feed().where(is_on_time()).select("userid", "product_id", F.col("created_date").alias(date), day_time("created_date").alias(time))
-                      .withWatermark(time, f"{ON_TIME_DAYS} days"))
-
-    keep_late_rows(feed(), late_dir, checkpoint_dir)
-    a, b = orders("first_date", "first_time").alias("a"), orders("repeat_date", "repeat_time").alias("b")
-    again = F.expr(f"""a.userid = b.userid and a.product_id = b.product_id
-                       and repeat_time >= first_time + interval 1 day and repeat_time <= first_time + interval {int(days)} days""")
-    return add_batches(a.join(b, again).select("a.userid", "a.product_id", "first_date", "repeat_date"), table_dir, checkpoint_dir)
+    feed = read_feed(spark, source_dir, schemas.PURCHASES, max_files_per_trigger=max_files)
+    feed = feed.where("userid is not null and created_date is not null and product_id is not null")
+    keep_late_rows(feed, late_dir, checkpoint_dir)
+    orders_dir = f"{checkpoint_dir.rstrip('/')}_orders"
+
+    def pairs(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch.write.mode("overwrite").parquet(f"{orders_dir}/batch={batch_id}")
+        stored = batch.sparkSession.read.schema(f"{ORDER}, batch long").parquet(orders_dir)
+        first, last = stored.where(F.col("batch") == batch_id).agg(F.min("created_date"), F.max("created_date")).first()
+        near = stored.where((F.col("batch") <= batch_id) & F.col("created_date").between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), days)))
+        return repeats(near, days).where(F.greatest("first_batch", "repeat_batch") == batch_id).select("userid", "product_id", "first_date", "repeat_date")
+
+    orders = feed.where(is_on_time()).select("userid", "product_id", "created_date")
+    return add_batches(orders, table_dir, checkpoint_dir, "userid long, product_id long, first_date date, repeat_date date", pairs)
 
 
 def lapses(latest: DataFrame, gold_members: DataFrame, days: int) -> DataFrame:

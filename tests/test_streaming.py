@@ -180,6 +180,16 @@ def test_customer_streams_after_restart(spark, data_root, feed, scratch_dir, nam
         assert bag(spark.read.schema(schemas.PURCHASES).parquet(late).select(*purchases.columns)) == bag(known.where(~feeds.is_on_time()))
 
 
+def test_repeat_orders_pair_with_an_earlier_one_that_arrives_last(spark, scratch_dir):
+    feed_dir, table, late, ckpt = (os.path.join(scratch_dir, n) for n in ("feed", "t", "late", "c"))
+    for i, days in enumerate((["2020-03-10", "2020-06-01"], ["2020-03-05"], [])):
+        rows = spark.createDataFrame([(1, d, 7) for d in days], "userid long, created_date string, product_id long")
+        rows.select("userid", F.to_date("created_date").alias("created_date"), "product_id", F.to_timestamp("created_date").alias("recorded_at")
+                    ).coalesce(1).write.mode("append").parquet(feed_dir)
+        found = visits.repeat_orders_stream(spark, feed_dir, table, late, ckpt).collect()
+        assert [(str(r.first_date), str(r.repeat_date)) for r in found] == [("2020-03-05", "2020-03-10")][:i]
+
+
 def test_processing_time_trigger_keeps_running_until_stopped(spark, feed, scratch_dir):
     purchases, files = feed
     feed_dir = os.path.join(scratch_dir, "feed")
