@@ -36,12 +36,11 @@ def present_in_all(df: DataFrame, entity: str, item: str, universe: DataFrame |
 def extra_copies(df: DataFrame) -> Column:
     """Scalar subquery: rows beyond the first of each set of identical rows.
 
-    Only 64-bit row hashes cross the shuffle for the whole input. The rows of the hashes seen
-    more than once (copies, plus any collisions) are then grouped on every column, so the
-    count is exact while full rows are shuffled only for the candidates.
+    Rows are told apart by the SHA-256 digest of their values, so only digests cross the shuffle, however
+    many rows have copies. Each value is preceded by its length, and a null by none, so that different
+    rows never give the same text.
     """
-    hashed = df.withColumn("__h", F.xxhash64(*df.columns))
-    repeated = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("__h")
-    candidates = hashed.join(repeated, "__h", "left_semi").drop("__h")
-    copies = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    texts = [F.col(c).cast("string") for c in df.columns]
+    row = F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
+    copies = df.groupBy(F.unhex(F.sha2(row, 256)).alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
     return copies.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint")).scalar()

@@ -26,8 +26,8 @@ def athlete_events_quality_report(ae: DataFrame, nr: DataFrame) -> DataFrame:
     Rules: ``sex`` is exactly M or F; ``medal`` is exactly Gold, Silver, Bronze or NA;
     ``age`` is NA or ASCII digits; ``games`` reads year, a space, season; ``noc_unlisted``:
     the code has a ``noc_regions`` row; ``repeated``: rows beyond the first of each set of
-    identical rows. The first five are counted in one pass; repeats are found from row hashes
-    and confirmed on whole rows (``extra_copies``).
+    identical rows. The first five are counted in one pass; repeats are found from digests of
+    whole rows (``extra_copies``).
     """
     listed = nr.select("noc").where(F.col("noc").isNotNull()).distinct().withColumn("__listed", F.lit(True))
     checked = ae.join(listed, "noc", "left")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podiumcart.operators import pairing
-from podiumcart.operators.aggregates import present_in_all, tally
+from podiumcart.operators.aggregates import extra_copies, present_in_all, tally
 from podiumcart.operators.numbering import expand_multiplicity, number_rows
 from podiumcart.operators.ranking import rows_at_extreme, top_k_with_ties
 from podiumcart.operators.sketches import approx_distinct_by, heavy_hitters
@@ -157,3 +157,11 @@ def test_all_pairs_of_a_key_meet_across_blocks(spark, monkeypatch):
     out = pairing.pair_all(spark.createDataFrame(left, "id long, k long"), spark.createDataFrame(right, "k long, v long, n long"), "k", "v", "n")
     assert out.columns == ["id", "k", "v"]
     assert Counter(map(tuple, out.collect())) == Counter((i, k, v) for i, k in left for key, v, n in right if k is not None and k == key for _ in range(n))
+
+
+def test_copies_are_counted_from_digests_alone(spark):
+    rows = [("a", "b"), ("a", "b"), ("a", "b"), ("a", None), ("a", None), (None, "a"), ("a-", ""), ("a", "-"), ("1:a", ""), ("", "1:a")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    counted = spark.range(1).select(extra_copies(df))
+    assert counted.first()[0] == 3
+    assert "Join" not in counted._jdf.queryExecution().executedPlan().toString()
