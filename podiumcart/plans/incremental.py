@@ -87,8 +87,8 @@ def merge_redelivery(redelivered: DataFrame, table_dir: str, whole_editions: boo
 
     An entry is one athlete in one event of one edition; all its stored rows give way to the
     distinct rows delivered. With ``whole_editions`` the file holds complete editions, and stored
-    entries that it lacks go too. Only partitions of delivered editions are rewritten, from a
-    copy in a new folder on shared storage, since a table can't be overwritten while it is read.
+    entries that it lacks go too. Only partitions of delivered editions are rewritten. Spark writes
+    them beside the table and moves them in at the end, so the table can be read meanwhile.
     Merging the same file again gives the same table.
     """
     spark = redelivered.sparkSession
@@ -96,10 +96,7 @@ def merge_redelivery(redelivered: DataFrame, table_dir: str, whole_editions: boo
     if not whole_editions:
         stored = read_entries(spark, table_dir).join(rows.select("games").distinct(), "games", "left_semi")
         rows = stored.join(rows.select(*ENTRY), ENTRY, "left_anti").select(*rows.columns).unionByName(rows)
-    merged = run_folder(spark, "merged_entries")
-    rows.write.parquet(merged)
-    (spark.read.schema(schemas.ATHLETE_EVENTS).parquet(merged).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("games").parquet(table_dir))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("games").parquet(table_dir)
     return read_entries(spark, table_dir)
 
 

@@ -88,6 +88,15 @@ def test_one_corrected_row_changes_only_its_entry(odd, scratch_dir):
     assert merged == bag(odd.athlete_events.where(~same).unionByName(one))
 
 
+def test_merged_entries_are_written_once(spark, odd, scratch_dir, monkeypatch):
+    """The table gets its new rows straight from the merge, without a copy elsewhere."""
+    table, elsewhere = (os.path.join(scratch_dir, x) for x in ("once", "elsewhere"))
+    monkeypatch.setattr(incremental, "run_folder", lambda spark, job: elsewhere)
+    incremental.store_entries(odd.athlete_events, table)
+    assert bag(incremental.merge_redelivery(odd.athlete_events, table)) == bag(odd.athlete_events.distinct())
+    assert not os.path.exists(elsewhere)
+
+
 def test_pairs_of_first_days_are_not_shuffled(odd):
     above, join, _ = plan_text(commerce.first_purchase_by_join(odd.purchases)).partition("Join")
     assert join and "Exchange" not in above
