@@ -56,9 +56,10 @@ def classify_purchases(purchases: DataFrame, app_users: DataFrame, products: Dat
 
     Checks in order: null_userid, null_created_date, null_product_id, unknown_userid,
     unknown_product_id. Ids are looked up with left joins against the distinct known ids,
-    so no purchase row is duplicated or dropped.
+    so no purchase row is duplicated or dropped. A task holds its share of the customers in
+    a hash table and passes the purchases by, instead of sorting them all.
     """
-    users = app_users.select("userid").where(F.col("userid").isNotNull()).distinct().withColumn("__user", F.lit(True))
+    users = app_users.select("userid").where(F.col("userid").isNotNull()).distinct().withColumn("__user", F.lit(True)).hint("shuffle_hash")
     known = products.select("product_id").where(F.col("product_id").isNotNull()).distinct() \
                     .withColumn("__product", F.lit(True))
     looked_up = purchases.join(users, "userid", "left").join(known, "product_id", "left")

@@ -102,6 +102,10 @@ def test_pairs_of_first_days_are_not_shuffled(odd):
     assert join and "Exchange" not in above
 
 
+def test_purchases_are_not_sorted_to_look_up_customers(odd):
+    assert "ShuffledHashJoin [userid" in plan_text(quality.classify_purchases(odd.purchases, odd.app_users, odd.products))
+
+
 def test_stream_reads_a_table_that_is_a_folder(spark, odd, scratch_dir):
     folder = os.path.join(scratch_dir, "delivery")
     odd.purchases.repartition(3).write.parquet(os.path.join(folder, "purchases.parquet"))
