@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from podiumcart.operators import numbering
 from podiumcart.streaming import feeds
 from podiumcart.plans import commerce, games, incremental, quality, expected_sql, reports
 from podiumcart.sources import ingest, schemas
@@ -106,6 +107,12 @@ def test_purchases_are_not_sorted_to_look_up_customers(odd):
     assert "ShuffledHashJoin [userid" in plan_text(quality.classify_purchases(odd.purchases, odd.app_users, odd.products))
 
 
+def test_transactions_are_ranked_in_tasks_of_bounded_size(odd, monkeypatch):
+    monkeypatch.setattr(numbering, "SORTED_ROWS", 10)
+    tasks = 1 + odd.purchases.count() // 10
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_text(commerce.member_transaction_rank(odd.purchases, odd.gold_members))
+
+
 def test_stream_reads_a_table_that_is_a_folder(spark, odd, scratch_dir):
     folder = os.path.join(scratch_dir, "delivery")
     odd.purchases.repartition(3).write.parquet(os.path.join(folder, "purchases.parquet"))
