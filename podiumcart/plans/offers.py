@@ -12,10 +12,10 @@ from podiumcart.sources.tables import Tables
 
 SHARE_UNIT = 1_000_000
 #: Customers' products are scored in groups of about this many rows, against this many products at a time.
-GROUP_ROWS = 2_000_000
+GROUP_ROWS = 1_000_000
 PRODUCT_BLOCK = 2_048
 #: Scores held at once while a group is worked on.
-SCORES = 1 << 22
+SCORES = 1 << 20
 
 
 def best_products(bought: pa.Table, shares: pa.Table, k: int) -> pa.Table:

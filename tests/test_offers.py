@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
+
 from podiumcart.plans import offers
 from podiumcart.sources import schemas
 
@@ -64,3 +68,16 @@ def test_no_purchases(spark):
     assert offers.purchase_sequences(nothing).collect() == []
     assert offers.product_recommendations(nothing, spark.createDataFrame([], schemas.DELIVERED["products"])).collect() == []
     assert offers.price_change_effect(spark.createDataFrame([], schemas.DELIVERED["product_prices"]), nothing).collect() == []
+
+
+def test_scores_held_at_once_take_little_memory():
+    customers, products = np.arange(5_000), np.arange(1_200)
+    bought = pa.table({"userid": np.repeat(customers, 2), "product_id": np.tile([1, 2], len(customers))})
+    shares = pa.table({"source": np.repeat([1, 2], len(products)), "product_id": np.tile(products, 2), "share": np.tile(products, 2) + 1})
+    tracemalloc.start()
+    try:
+        found = offers.best_products(bought, shares, 5)
+        assert found.num_rows == 5 * len(customers)
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
