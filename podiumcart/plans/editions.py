@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from podiumcart.functions.expressions import count_where, is_medal, same_text
 from podiumcart.plans.games import COLOUR_COLUMNS
-from podiumcart.plans.incremental import merge_redelivery, store_entries
+from podiumcart.plans.incremental import corrected_entries, read_entries
 from podiumcart.session import run_folder
 from podiumcart.sources import schemas
 from podiumcart.sources.tables import Tables
@@ -162,9 +162,12 @@ def host_city_advantage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medal_table_restated_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the corrected entries to a new table, leaving the delivered ones, and compares both."""
+    """Writes the corrected entries to a new table, leaving the delivered ones, and compares both.
+
+    The table is written once and not partitioned by edition, for which every task would have to sort its entries.
+    """
     t = Tables(spark, data_dir)
     table_dir = run_folder(spark, "medal_table_restated") + "/entries"
-    store_entries(t.athlete_events, table_dir)
     second = spark.read.schema(schemas.ATHLETE_EVENTS).parquet(f"{data_dir}/athlete_events_redelivery.parquet")
-    return medal_table_restated(t.athlete_events, merge_redelivery(second, table_dir), t.noc_regions)
+    corrected_entries(t.athlete_events, second).write.parquet(table_dir)
+    return medal_table_restated(t.athlete_events, read_entries(spark, table_dir), t.noc_regions)

@@ -82,6 +82,12 @@ def read_entries(spark: SparkSession, table_dir: str) -> DataFrame:
 ENTRY = ["id", "games", "event"]
 
 
+def corrected_entries(entries: DataFrame, redelivered: DataFrame) -> DataFrame:
+    """``entries`` with re-delivered entries replaced by their distinct rows delivered, and new entries added."""
+    rows = redelivered.select(*schemas.ATHLETE_EVENTS.fieldNames()).distinct()
+    return entries.join(rows.select(*ENTRY), ENTRY, "left_anti").select(*rows.columns).unionByName(rows)
+
+
 def merge_redelivery(redelivered: DataFrame, table_dir: str, whole_editions: bool = False) -> DataFrame:
     """Replaces stored entries by their re-delivered rows, and adds entries that are new.
 
@@ -95,7 +101,7 @@ def merge_redelivery(redelivered: DataFrame, table_dir: str, whole_editions: boo
     rows = redelivered.select(*schemas.ATHLETE_EVENTS.fieldNames()).distinct()
     if not whole_editions:
         stored = read_entries(spark, table_dir).join(rows.select("games").distinct(), "games", "left_semi")
-        rows = stored.join(rows.select(*ENTRY), ENTRY, "left_anti").select(*rows.columns).unionByName(rows)
+        rows = corrected_entries(stored, redelivered)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("games").parquet(table_dir)
     return read_entries(spark, table_dir)
 

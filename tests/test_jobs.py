@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from podiumcart.operators import numbering
 from podiumcart.streaming import feeds
-from podiumcart.plans import commerce, games, incremental, quality, expected_sql, reports
+from podiumcart.plans import commerce, editions, games, incremental, quality, expected_sql, reports
 from podiumcart.sources import ingest, schemas
 from podiumcart.sources.tables import Tables
 from tests.compare import duckdb_rows
@@ -98,6 +98,15 @@ def test_merged_entries_are_written_once(spark, odd, scratch_dir, monkeypatch):
     assert not os.path.exists(elsewhere)
 
 
+def test_corrected_entries_are_not_sorted_by_edition(spark, odd, data_root, scratch_dir, monkeypatch):
+    monkeypatch.setattr(editions, "run_folder", lambda spark, job: scratch_dir)
+    editions.medal_table_restated_job(spark, os.path.join(data_root, "odd"))
+    assert not [name for name in os.listdir(os.path.join(scratch_dir, "entries")) if name.startswith("games=")]
+    again = spark.read.parquet(os.path.join(data_root, "odd", "athlete_events_redelivery.parquet"))
+    stored = incremental.read_entries(spark, os.path.join(scratch_dir, "entries"))
+    assert bag(stored) == bag(incremental.corrected_entries(odd.athlete_events, again)) == bag(incremental.corrected_entries(stored, again))
+
+
 def test_pairs_of_first_days_are_not_shuffled(odd):
     above, join, _ = plan_text(commerce.first_purchase_by_join(odd.purchases)).partition("Join")
     assert join and "Exchange" not in above
