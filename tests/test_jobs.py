@@ -197,6 +197,15 @@ def test_reports_count_every_answer(spark, data_root, scratch_dir):
         assert count == len(rows), name
 
 
+def test_answers_per_customer_share_one_shuffle(spark, odd, scratch_dir):
+    stored = reports.bucket_purchases(odd.purchases, "purchases_in_buckets", os.path.join(scratch_dir, "buckets"))
+    assert bag(stored) == bag(odd.purchases.select(*stored.columns))
+    for analysis in (commerce.customer_visit_days, commerce.first_purchase, commerce.customer_product_ranks):
+        assert "Exchange hashpartitioning" in plan_text(analysis(odd.purchases))
+        assert "Exchange hashpartitioning" not in plan_text(analysis(stored))
+    spark.sql("DROP TABLE purchases_in_buckets")
+
+
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
