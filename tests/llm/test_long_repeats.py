@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 from podiumcart.llm import long_repeats
+from podiumcart.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, text_key string, removed int"
 
@@ -55,5 +57,18 @@ def test_very_long_texts_are_cut_into_stretches(spark, monkeypatch):
     assert sorted(got) == [(i, w[0]) for i, w in enumerate(expected([t.encode() for t in texts]))]
 
 
+def test_passages_that_differ_a_little_take_little_disk(spark):
+    def stored() -> int:
+        root = Path(checkpoint_root(spark).removeprefix("file:"))
+        return sum(p.stat().st_size for p in root.rglob("*.parquet") if p.is_file())
+
+    passage = words(1, 200)
+    texts = [passage * 200] + [passage[:i] + "#" + passage[i + 1:] for i in range(0, len(passage), 50)]
+    before = stored()
+    got = long_repeats.cut_long_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, [tuple(x) for x in r.removed]) for r in got) == [(i, w[0]) for i, w in enumerate(expected([t.encode() for t in texts]))]
+    assert 2 * (stored() - before) < sum(len(t.encode()) for t in texts)
+
+
 def test_no_documents(spark):
     assert long_repeats.long_repeat_digests(spark.createDataFrame([], SCHEMA)).collect() == []
